@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from rxledger.functions import columns as C
 from rxledger.operators import members as member_ops
+from rxledger.operators.graph import min_label_components
 from rxledger.operators.members import ENROLLMENT_COLUMNS
 from rxledger.plans import inputs
 from rxledger.plans import sql_common as sql
@@ -165,6 +166,33 @@ def unenrolled_claim_cards(
     return _period_cards(spark, tables_dir, start, end).join(cards, "card_id", "left_anti")
 
 
+def _clean_name(c: str):
+    return F.regexp_replace(F.lower(F.col(c)), r"^\s+|\s+$", "")
+
+
+def member_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Card ids that likely belong to one person: ids linked by a span with the
+    same person key (first and last name lower-cased and trimmed, plus birth
+    date), transitively. One row per card id in a cluster of two or more:
+    cluster_id is the smallest card id of the cluster.
+
+    The components are found by min-label propagation over (card id, person
+    key) links, so no pairs of card ids are ever formed."""
+    spans = inputs.enrollment(spark, tables_dir)
+    person = F.struct(
+        _clean_name("first_name").alias("f"), _clean_name("last_name").alias("l"), F.col("birth_date").alias("b")
+    )
+    edges = spans.where(
+        F.col("first_name").isNotNull() & F.col("last_name").isNotNull() & F.col("birth_date").isNotNull()
+    ).select("card_id", person.alias("person"))
+    components = min_label_components(edges, "card_id", "person")
+    sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return (
+        components.join(sizes.where(F.col("cluster_size") >= 2), "component")
+        .select("card_id", F.col("component").alias("cluster_id"), "cluster_size")
+    )
+
+
 # Reference SQL (DuckDB) stating the result of each report above.
 ENROLLMENT_BY_MONTH_SQL = f"""WITH {sql.ENROLLMENT_CTE},
 months AS (
@@ -232,3 +260,21 @@ SELECT card_id FROM active WHERE card_id NOT IN (SELECT card_id FROM period)"""
 
 UNENROLLED_CLAIM_CARDS_SQL = f"""WITH {_ACTIVE_AND_PERIOD}
 SELECT * FROM period WHERE card_id NOT IN (SELECT card_id FROM active)"""
+
+MEMBER_IDENTITY_CLUSTERS_SQL = f"""WITH RECURSIVE {sql.ENROLLMENT_CTE},
+edges AS (
+    SELECT DISTINCT card_id,
+           regexp_replace(lower(first_name), '^\\s+|\\s+$', '', 'g') AS f,
+           regexp_replace(lower(last_name), '^\\s+|\\s+$', '', 'g') AS l,
+           birth_date AS b
+    FROM enrollment
+    WHERE first_name IS NOT NULL AND last_name IS NOT NULL AND birth_date IS NOT NULL
+),
+links AS (SELECT DISTINCT x.card_id AS c1, y.card_id AS c2 FROM edges x JOIN edges y USING (f, l, b)),
+reach(c, r) AS (
+    SELECT c1, c2 FROM links
+    UNION
+    SELECT reach.c, links.c2 FROM reach JOIN links ON reach.r = links.c1
+)
+SELECT c AS card_id, min(r) AS cluster_id, count(DISTINCT r) AS cluster_size
+FROM reach GROUP BY c HAVING count(DISTINCT r) >= 2"""

@@ -59,35 +59,42 @@ lookup_kept AS (
 lookup AS (SELECT lookup_key, ndc_9, generic_name FROM lookup_kept)"""
 
 
-def summary_ctes(
-    as_of: str = "2020-07-01",
-    start: str = "2020-01-01",
-    end: str = "2020-06-30",
-    prepared: str = PREPARED_CTE,
-) -> str:
-    """Prepared claims, enrollment, dictionary, and the summary's joined rows:
-    ``joined`` (active spans x period claims, left-joined to the dictionary)."""
-    return f"""{prepared},
-{ENROLLMENT_CTE},
-{LOOKUP_CTE},
-active AS (
+def period_ctes(as_of: str, start: str, end: str, prefix: str = "") -> str:
+    """``{prefix}active``, ``{prefix}period``, ``{prefix}joined`` (active spans x
+    period claims, left-joined to the dictionary) and ``{prefix}totals``, over
+    the ``prepared``, ``enrollment`` and ``lookup`` expressions."""
+    return f"""{prefix}active AS (
     SELECT * FROM enrollment
     WHERE enrollment_start_date < DATE '{as_of}' AND enrollment_end_date >= DATE '{as_of}'
 ),
-period AS (
+{prefix}period AS (
     SELECT * FROM prepared WHERE fill_date BETWEEN DATE '{start}' AND DATE '{end}'
 ),
-joined AS (
+{prefix}joined AS (
     SELECT a.card_id, a.first_name, a.last_name, p.claim_number, p.fill_date, p.ndc_11,
            p.days_supply, p.allowed_amount, p.ndc_9, l.generic_name
-    FROM active a
-    JOIN period p ON a.card_id = p.card_id
+    FROM {prefix}active a
+    JOIN {prefix}period p ON a.card_id = p.card_id
     LEFT JOIN lookup l ON p.ndc_9 = l.ndc_9
 ),
-totals AS (
+{prefix}totals AS (
     SELECT card_id, first_name, last_name, generic_name,
            CAST(sum(allowed_amount) AS DECIMAL(38,4)) AS allowed_amount,
            CAST(sum(days_supply) AS BIGINT) AS days_supply
-    FROM joined WHERE generic_name IS NOT NULL
+    FROM {prefix}joined WHERE generic_name IS NOT NULL
     GROUP BY card_id, first_name, last_name, generic_name
 )"""
+
+
+def summary_ctes(
+    as_of: str = "2020-07-01",
+    start: str = "2020-01-01",
+    end: str = "2020-06-30",
+    prepared: str = PREPARED_CTE,
+) -> str:
+    """Prepared claims, enrollment, dictionary, and the summary's ``joined``
+    rows and ``totals`` for one as-of date and fill period."""
+    return f"""{prepared},
+{ENROLLMENT_CTE},
+{LOOKUP_CTE},
+{period_ctes(as_of, start, end)}"""

@@ -7,7 +7,7 @@ from rxledger.sources.drug_lookup import (
     prepare_drug_lookup,
     read_drug_lookup_json,
 )
-from rxledger.sources.extract_text import claim_rows_of, parse_extract_lines
+from rxledger.sources.extract_parser import claim_rows_of, parse_extract_lines
 from rxledger.sources.tables import claim_rows, extract_text, lookup_files, member_spans
 
 __all__ = [
