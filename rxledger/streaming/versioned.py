@@ -1,0 +1,56 @@
+"""Small result tables that a streaming job replaces once per micro-batch.
+
+Each version is written in full as ``<root>/v=<batch id>`` and then made
+current by replacing the ``_current`` marker file (write to a temporary name,
+then rename). A micro-batch that Spark replays after a failure finds its
+version already current and is skipped, so its effect is applied exactly
+once. Used only for outputs bounded by the report's key space (days, drugs,
+patients), never for claim-level state, which lives in Spark's state store.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+_MARKER = "_current"
+
+
+def _fs(root: str):
+    from pyarrow import fs
+
+    return fs.FileSystem.from_uri(root)
+
+
+def current_version(root: str) -> int | None:
+    """The batch id of the current version, or None before the first one."""
+    from pyarrow import fs as pafs
+
+    fs, base = _fs(root)
+    marker = f"{base}/{_MARKER}"
+    if fs.get_file_info(marker).type == pafs.FileType.NotFound:
+        return None
+    with fs.open_input_stream(marker) as f:
+        return int(f.read().decode("ascii").strip())
+
+
+def read_current(spark: SparkSession, root: str) -> DataFrame | None:
+    version = current_version(root)
+    return None if version is None else spark.read.parquet(f"{root}/v={version}")
+
+
+def commit(df: DataFrame, root: str, version: int) -> None:
+    """Write ``df`` as version ``version`` and make it current."""
+    df.write.mode("overwrite").parquet(f"{root}/v={version}")
+    fs, base = _fs(root)
+    fs.create_dir(base, recursive=True)
+    tmp = f"{base}/.{_MARKER}.{uuid.uuid4().hex}"
+    with fs.open_output_stream(tmp) as out:
+        out.write(str(version).encode("ascii"))
+    fs.move(tmp, f"{base}/{_MARKER}")
+
+
+def already_applied(root: str, batch_id: int) -> bool:
+    version = current_version(root)
+    return version is not None and version >= batch_id
