@@ -55,17 +55,19 @@ def generic_pair_counts(
     spark: SparkSession,
     tables_dir: str,
     min_patients: int = 5,
+    block: int = 64,
     partitions: int | None = None,
 ) -> DataFrame:
     """Pairs of generic drugs held by the same patients, for pairs shared by at
     least ``min_patients`` patients.
 
     Drugs held by fewer patients than the threshold cannot be in a reported
-    pair and are dropped first. Each patient's remaining drugs are sorted;
-    every drug emits one row with the drugs after it, and those rows are
-    spread over all tasks before they are expanded, so a patient with very
-    many drugs does not load one task with all of its pairs. Pair counts are
-    then summed with map-side partial aggregation.
+    pair and are dropped first. Each patient's remaining drugs are sorted and
+    cut into blocks of ``block`` names; one row is emitted per pair of blocks
+    (i <= j), so a patient with k drugs produces about k^2 / (2 * block) names
+    before the shuffle instead of k^2. Those rows are spread over all tasks,
+    and only then expanded into drug pairs (a < b), whose counts are summed
+    with map-side partial aggregation.
     """
     totals = summary.patient_drug_totals(spark, tables_dir).select(*PATIENT, "generic_name").distinct()
     frequent = (
@@ -75,13 +77,29 @@ def generic_pair_counts(
         .select("generic_name")
     )
     held = totals.join(frequent, "generic_name", "left_semi")
-    lists = held.groupBy(*PATIENT).agg(F.array_sort(F.collect_list("generic_name")).alias("drugs"))
-    heads = lists.select(*PATIENT, F.posexplode("drugs").alias("i", "generic_a"), "drugs").select(
-        *PATIENT, "generic_a", F.slice("drugs", F.col("i") + 2, F.size("drugs")).alias("rest")
+    lists = (
+        held.groupBy(*PATIENT)
+        .agg(F.array_sort(F.collect_list("generic_name")).alias("drugs"))
+        .where(F.size("drugs") >= 2)
+        .withColumn("blocks", F.floor((F.size("drugs") - 1) / F.lit(block)).cast("int"))
+    )
+    block_pairs = F.flatten(
+        F.transform(
+            F.sequence(F.lit(0), F.col("blocks")),
+            lambda i: F.transform(F.sequence(i, F.col("blocks")), lambda j: F.struct(i.alias("i"), j.alias("j"))),
+        )
+    )
+    pieces = lists.select("drugs", F.explode(block_pairs).alias("p")).select(
+        F.slice("drugs", F.col("p.i") * block + 1, block).alias("left"),
+        F.slice("drugs", F.col("p.j") * block + 1, block).alias("right"),
     )
     n = partitions or spark.sparkContext.defaultParallelism
-    spread = heads.where(F.size("rest") > 0).repartition(n)
-    pairs = spread.select(*PATIENT, "generic_a", F.explode("rest").alias("generic_b"))
+    spread = pieces.repartition(n)
+    pairs = (
+        spread.select(F.explode("left").alias("generic_a"), "right")
+        .select("generic_a", F.explode("right").alias("generic_b"))
+        .where(F.col("generic_a") < F.col("generic_b"))
+    )
     return (
         pairs.groupBy("generic_a", "generic_b")
         .agg(F.count(F.lit(1)).alias("patients"))

@@ -6,6 +6,8 @@ import datetime as dt
 import os
 from decimal import Decimal
 
+import pytest
+
 from rxledger import schemas
 from rxledger.operators import claims as claim_ops
 from rxledger.sources import extract_parser
@@ -78,9 +80,12 @@ def _live(rows):
             yield {n: r[i] for n, i in idx.items()}
 
 
-def test_reversal_alerts_match_brute_force(spark, scratch):
+@pytest.mark.parametrize("files_per_batch", [1, 3])
+def test_reversal_alerts_match_brute_force(spark, scratch, files_per_batch):
     _, landing = _land(spark, scratch)
-    got = spark_rows(jobs.stream_reversal_alerts(spark, landing, os.path.join(scratch, "state")))
+    got = spark_rows(
+        jobs.stream_reversal_alerts(spark, landing, os.path.join(scratch, "state"), files_per_batch=files_per_batch)
+    )
     live = list(_live(ROWS))
     expected = []
     for key in {tuple(r[k] for k in KEY) for r in live}:
@@ -95,9 +100,12 @@ def test_reversal_alerts_match_brute_force(spark, scratch):
     assert len(expected) == 2
 
 
-def test_fill_day_counts_match_brute_force(spark, scratch):
+@pytest.mark.parametrize("files_per_batch", [1, 3])
+def test_fill_day_counts_match_brute_force(spark, scratch, files_per_batch):
     _, landing = _land(spark, scratch)
-    days, late = jobs.stream_fill_day_counts(spark, landing, os.path.join(scratch, "state"))
+    days, late = jobs.stream_fill_day_counts(
+        spark, landing, os.path.join(scratch, "state"), files_per_batch=files_per_batch
+    )
     live = [r for r in _live(ROWS) if r["fill_date"] is not None]
     kept, late_rows, top = {}, {}, None
     for upload in (E1, E2, E3):
