@@ -20,6 +20,12 @@ def lookup_by_key(lookup: DataFrame) -> DataFrame:
     return lookup.select("lookup_key", "generic_name")
 
 
+def sized_lookup_table(lookup: DataFrame, max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """The (ndc_9, generic_name) table, marked for broadcast when its measured
+    size is under the bound. Measure once and reuse it for repeated joins."""
+    return broadcast_if_small(lookup_table(lookup), max_broadcast_bytes)
+
+
 def attach_generic_names(
     claims: DataFrame,
     lookup: DataFrame,

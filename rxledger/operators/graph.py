@@ -14,19 +14,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rxledger import runtime
+
 
 def min_label_components(edges: DataFrame, left: str, right: str, max_rounds: int = 100) -> DataFrame:
     """(left, component) for every left node of ``edges``: component is the
     smallest left id connected to it. ``edges`` holds (left, right) pairs."""
-    links = edges.select(left, right).distinct().checkpoint()
-    labels = links.select(left).distinct().withColumn("label", F.col(left)).checkpoint()
+    links = runtime.materialize(edges.select(left, right).distinct())
+    labels = runtime.materialize(links.select(left).distinct().withColumn("label", F.col(left)))
     for _ in range(max_rounds):
         right_labels = links.join(labels, left).groupBy(right).agg(F.min("label").alias("label"))
         spread = links.join(right_labels, right).groupBy(left).agg(F.min("label").alias("spread"))
-        updated = (
-            labels.join(spread, left, "left")
-            .select(left, F.least(F.col("label"), F.coalesce("spread", "label")).alias("label"))
-            .checkpoint()
+        updated = runtime.materialize(
+            labels.join(spread, left, "left").select(
+                left, F.least(F.col("label"), F.coalesce("spread", "label")).alias("label")
+            )
         )
         changed = updated.join(labels.withColumnRenamed("label", "old"), left).where(
             F.col("label") != F.col("old")

@@ -228,7 +228,7 @@ def run_summary_job(
     computation and survive the loss of executors.
     """
     runtime.work_dir(spark)
-    summary = patient_medication_summary(spark, tables_dir, as_of, start, end, legacy_types).checkpoint()
+    summary = runtime.materialize(patient_medication_summary(spark, tables_dir, as_of, start, end, legacy_types))
     conflicts = summary_ops.summary_conflicts(summary)
     documents = summary_ops.patient_documents(summary, legacy_double_encode)
     written = patient_files.write_patient_files(documents.select("file_name", "document"), output_dir)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def work_dir(spark: SparkSession) -> str:
@@ -26,3 +26,45 @@ def work_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, prefix: str) -> str:
     """A new, unused folder path below the work folder."""
     return f"{work_dir(spark)}/{prefix}-{uuid.uuid4().hex}"
+
+
+def ensure_package_on_executors(spark: SparkSession) -> None:
+    """Make this package importable by the executors' Python workers.
+
+    Steps that run Python in the executors (Pandas functions) need the
+    package there. It is zipped once per SparkContext on the driver and
+    registered with ``SparkContext.addPyFile``; Spark then ships the archive
+    to every executor, as ``--py-files`` does (harmless where the package is
+    installed on the executors already).
+    """
+    import os
+    import shutil
+    import tempfile
+
+    import rxledger
+
+    sc = spark.sparkContext
+    if getattr(sc, "_rxledger_package_shipped", False):
+        return
+    package_dir = os.path.dirname(os.path.abspath(rxledger.__file__))
+    archive_dir = tempfile.mkdtemp(prefix="rxledger-package-")
+    archive = shutil.make_archive(
+        os.path.join(archive_dir, "rxledger"),
+        "zip",
+        root_dir=os.path.dirname(package_dir),
+        base_dir=os.path.basename(package_dir),
+    )
+    sc.addPyFile(archive)
+    sc._rxledger_package_shipped = True
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint in the
+    session's checkpoint folder. The rows are cached while the checkpoint is
+    written, so the plan runs once rather than twice; the returned DataFrame
+    reads the checkpoint files and survives the loss of executors."""
+    df.persist()
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()

@@ -12,6 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rxledger import runtime
 from rxledger.operators import drugs as drug_ops
 from rxledger.operators import members as member_ops
 from rxledger.plans.inputs import AS_OF, PERIOD_END, PERIOD_START
@@ -44,8 +45,8 @@ def stream_patient_drug_totals(
 ) -> DataFrame:
     """Patient-drug totals kept current from the extract stream against static
     enrollment and dictionary."""
-    spans = member_ops.active_span_counts(enrollment, as_of).checkpoint()
-    names = drug_ops.lookup_table(lookup).checkpoint()
+    spans = runtime.materialize(member_ops.active_span_counts(enrollment, as_of))
+    names = drug_ops.sized_lookup_table(runtime.materialize(drug_ops.lookup_table(lookup)))
     balances, totals = f"{state_dir}/balances", f"{state_dir}/totals"
     hook = reports.totals_hook(balances, totals, spans, names, start, end)
     _run(netting.start_netting(spark, landing_dir, balances, f"{state_dir}/checkpoint", on_batch=[hook], files_per_batch=files_per_batch))
@@ -71,8 +72,8 @@ def stream_unmatched_count(
     files_per_batch: int = 1,
 ) -> DataFrame:
     """The unmatched-row monitor, recounted after every extract."""
-    cards = member_ops.active_card_spans(enrollment, as_of).checkpoint()
-    names = drug_ops.lookup_table(lookup).checkpoint()
+    cards = runtime.materialize(member_ops.active_card_spans(enrollment, as_of))
+    names = drug_ops.sized_lookup_table(runtime.materialize(drug_ops.lookup_table(lookup)))
     balances, counts = f"{state_dir}/balances", f"{state_dir}/unmatched"
     hook = reports.unmatched_hook(balances, counts, cards, names, start, end)
     _run(netting.start_netting(spark, landing_dir, balances, f"{state_dir}/checkpoint", on_batch=[hook], files_per_batch=files_per_batch))
