@@ -59,17 +59,21 @@ def enrollment_span_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame
     """Spans that are open-ended, inverted, repeated, or overlapping another
     span of the same member.
 
-    Overlaps are found with a sweep over each member's distinct valid spans
-    ordered by (start, end): a span overlaps another when an earlier one ends
-    on or after its start, or the next one starts on or before its end. This
-    is linear per member instead of comparing all pairs of spans.
+    Identical rows are first counted per distinct row (a partially aggregated
+    ``groupBy``, so a row repeated very many times costs one row afterwards),
+    and every flag is taken from those groups. Overlaps are found with a
+    sweep over each member's distinct valid spans ordered by (start, end): a
+    span overlaps another when an earlier one ends on or after its start, or
+    the next one starts on or before its end. This is linear per member
+    instead of comparing all pairs of spans.
     """
     spans = inputs.enrollment(spark, tables_dir)
     start, end = F.col("enrollment_start_date"), F.col("enrollment_end_date")
     key = ["card_id", "enrollment_start_date", "enrollment_end_date"]
 
-    repeats = F.count(F.lit(1)).over(Window.partitionBy(*ENROLLMENT_COLUMNS))
-    simple = spans.select(
+    rows = spans.groupBy(*ENROLLMENT_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    repeats = F.col("copies")
+    simple = rows.select(
         *key,
         F.array_compact(
             F.array(
@@ -80,7 +84,7 @@ def enrollment_span_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame
         ).alias("found"),
     ).select(*key, F.explode("found").alias("anomaly"))
 
-    valid = spans.where(start.isNotNull() & end.isNotNull() & (end >= start)).select(*key).distinct()
+    valid = rows.where(start.isNotNull() & end.isNotNull() & (end >= start)).select(*key).distinct()
     by_start = Window.partitionBy("card_id").orderBy("enrollment_start_date", "enrollment_end_date")
     earlier_end = F.max(end).over(by_start.rowsBetween(Window.unboundedPreceding, -1))
     next_start = F.lead(start).over(by_start)
