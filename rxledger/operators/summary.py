@@ -38,6 +38,41 @@ def card_drug_totals(named_claims: DataFrame) -> DataFrame:
     )
 
 
+def claim_groups(named_claims: DataFrame) -> DataFrame:
+    """Per (card_id, generic_name, unknown, code) of claims left-joined to the
+    dictionary: ``n`` rows, summed ``allowed_amount`` and ``days_supply``.
+    Matched claims have ``unknown`` false and a NULL code; unmatched claims
+    have a NULL generic_name, ``unknown`` true and their ndc_9 as code. One
+    aggregate serves both the drug totals and the unmatched-code counts."""
+    unknown = F.col("generic_name").isNull()
+    return named_claims.groupBy(
+        "card_id", "generic_name", unknown.alias("unknown"), F.when(unknown, F.col("ndc_9")).alias("code")
+    ).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("allowed_amount").cast(TOTAL_AMOUNT).alias("allowed_amount"),
+        F.sum("days_supply").alias("days_supply"),
+    )
+
+
+def matched_totals(groups: DataFrame) -> DataFrame:
+    """The per (card_id, generic_name) drug totals within ``claim_groups``."""
+    return groups.where(~F.col("unknown")).select(
+        "card_id", "generic_name", F.col("n").alias("claims"), "allowed_amount", "days_supply"
+    )
+
+
+def unmatched_counts(groups: DataFrame, card_spans: DataFrame) -> DataFrame:
+    """One row: joined rows without a generic name, the distinct codes among
+    them ('' counts, NULL does not) and joined rows with one. Each card's rows
+    count once per active span of the card (``card_spans``: card_id, spans)."""
+    rows = F.col("n") * F.col("spans")
+    return groups.join(card_spans, "card_id").agg(
+        F.coalesce(F.sum(F.when(F.col("unknown"), rows)), F.lit(0)).cast("bigint").alias("unmatched_rows"),
+        F.countDistinct(F.when(F.col("unknown"), F.col("code"))).cast("bigint").alias("unmatched_codes"),
+        F.coalesce(F.sum(F.when(~F.col("unknown"), rows)), F.lit(0)).cast("bigint").alias("matched_rows"),
+    )
+
+
 def patient_drug_totals(card_totals: DataFrame, span_counts: DataFrame) -> DataFrame:
     """One row per (card_id, first_name, last_name, generic_name): the card's
     drug totals times the patient's number of active spans."""

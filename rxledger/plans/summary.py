@@ -122,17 +122,8 @@ def unmatched_claim_count(
     claims, left-joined to the dictionary) without a generic name, the distinct
     product codes among them ('' counts, NULL does not), and matched rows."""
     named = inputs.named_period_claims(spark, tables_dir, start, end, how="left")
-    unknown = F.col("generic_name").isNull()
-    per_card = named.groupBy(
-        "card_id", unknown.alias("unknown"), F.when(unknown, F.col("ndc_9")).alias("code")
-    ).agg(F.count(F.lit(1)).alias("n"))
     cards = member_ops.active_card_spans(inputs.enrollment(spark, tables_dir), as_of)
-    rows = F.col("n") * F.col("spans")
-    return per_card.join(cards, "card_id").agg(
-        F.coalesce(F.sum(F.when(F.col("unknown"), rows)), F.lit(0)).cast("bigint").alias("unmatched_rows"),
-        F.countDistinct(F.when(F.col("unknown"), F.col("code"))).cast("bigint").alias("unmatched_codes"),
-        F.coalesce(F.sum(F.when(~F.col("unknown"), rows)), F.lit(0)).cast("bigint").alias("matched_rows"),
-    )
+    return summary_ops.unmatched_counts(summary_ops.claim_groups(named), cards)
 
 
 def unmatched_ndc_report(
@@ -223,17 +214,26 @@ def run_summary_job(
     unmatched counts, list card ids with conflicting names, and write one
     document per remaining card id into ``output_dir``.
 
-    The summary is checkpointed to the session's checkpoint folder, so the
-    documents, the conflicts and the returned rows all come from one
+    Claims are netted and named once: their per (card, drug, unknown code)
+    aggregate is checkpointed to the session's checkpoint folder and gives
+    both the summary and the unmatched counts. The summary is checkpointed
+    too, so the documents, the conflicts and the returned rows come from one
     computation and survive the loss of executors.
     """
     runtime.work_dir(spark)
-    summary = runtime.materialize(patient_medication_summary(spark, tables_dir, as_of, start, end, legacy_types))
+    named = inputs.named_period_claims(spark, tables_dir, start, end, how="left", legacy_types=legacy_types)
+    groups = runtime.materialize(summary_ops.claim_groups(named))
+    enrollment = inputs.enrollment(spark, tables_dir)
+    summary = runtime.materialize(
+        summary_ops.medication_summary(
+            summary_ops.matched_totals(groups), member_ops.active_span_counts(enrollment, as_of)
+        )
+    )
     conflicts = summary_ops.summary_conflicts(summary)
     documents = summary_ops.patient_documents(summary, legacy_double_encode)
     written = patient_files.write_patient_files(documents.select("file_name", "document"), output_dir)
     n_written = written.count()
-    counts = unmatched_claim_count(spark, tables_dir, as_of, start, end).first()
+    counts = summary_ops.unmatched_counts(groups, member_ops.active_card_spans(enrollment, as_of)).first()
     return SummaryRun(
         output_dir=output_dir,
         summary=summary,
