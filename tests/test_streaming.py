@@ -66,6 +66,31 @@ def test_netting_stream_equals_batch_and_rerun_is_noop(spark, scratch):
     assert_same_rows(spark_rows(jobs.stream_claims_netting(spark, landing, state)), expected)
 
 
+def test_netting_resumes_after_a_stop(spark, scratch):
+    df, landing = _land(spark, scratch)
+    state = os.path.join(scratch, "state")
+    later = os.path.join(scratch, "later")
+    os.makedirs(later)
+    os.rename(os.path.join(landing, "extract_2.parquet"), os.path.join(later, "extract_2.parquet"))
+    first = jobs.stream_claims_netting(spark, landing, state)
+    assert_same_rows(spark_rows(first), spark_rows(claim_ops.prepare_claims(df.where(df.uploadDate < E3))))
+    os.rename(os.path.join(later, "extract_2.parquet"), os.path.join(landing, "extract_2.parquet"))
+    resumed = jobs.stream_claims_netting(spark, landing, state)
+    assert_same_rows(spark_rows(resumed), spark_rows(claim_ops.prepare_claims(df)))
+
+
+def test_alerts_resume_after_a_stop_without_repeating(spark, scratch):
+    _, landing = _land(spark, scratch)
+    state = os.path.join(scratch, "state")
+    later = os.path.join(scratch, "later")
+    os.makedirs(later)
+    os.rename(os.path.join(landing, "extract_2.parquet"), os.path.join(later, "extract_2.parquet"))
+    first = spark_rows(jobs.stream_reversal_alerts(spark, landing, state))
+    os.rename(os.path.join(later, "extract_2.parquet"), os.path.join(landing, "extract_2.parquet"))
+    resumed = spark_rows(jobs.stream_reversal_alerts(spark, landing, state))
+    assert len(first) == 1 and len(resumed) == 2 and set(first) <= set(resumed)
+
+
 def test_netting_with_several_extracts_per_batch(spark, scratch):
     df, landing = _land(spark, scratch)
     got = jobs.stream_claims_netting(spark, landing, os.path.join(scratch, "state"), files_per_batch=2)
