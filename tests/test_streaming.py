@@ -33,6 +33,7 @@ ROWS = [
     _row(E1, "001", "c1", D(2020, 2, 20), "11111111101", "PAID", 30, "5.00"),
     _row(E1, "001", "c2", D(2020, 2, 21), "11111111101", "PAID", 10, "2.00"),
     _row(E1, "002", "c3", D(2020, 3, 1), "22222222201", "Paid", 7, None),
+    _row(E1, "005", "c7", D(2020, 2, 1), "11111111102", "PAID", 14, "3.00"),  # never changes again
     _row(E2, "001", "c1", D(2020, 2, 20), "11111111101", "REVERSAL", -30, "-5.00"),  # late full reversal
     _row(E2, "002", "c3", D(2020, 3, 1), "22222222201", "REVERSAL", -2, "-1.00"),  # partial
     _row(E2, "003", "c4", D(2019, 12, 1), "33333333301", "PAID", 5, "1.00"),  # more than 30 days late
@@ -172,3 +173,58 @@ def test_extract_ingest_stream_equals_batch_parse(spark, scratch):
     again, _ = jobs.stream_extract_ingest(spark, landing, os.path.join(scratch, "state"))
     assert again.count() == 5
     assert ingest.file_lines is not None
+
+
+def test_document_refresh_rewrites_only_changed_patients(spark, scratch):
+    df, landing = _land(spark, scratch)
+    # Made-up enrollment and dictionary for the made-up claims above.
+    spans = spark.createDataFrame(
+        [
+            (D(1970, 1, 1), "ID001", None, D(2019, 1, 1), "Ana", "F", "Reed"),
+            (D(1970, 1, 1), "001", D(2020, 12, 31), D(2019, 1, 1), "Ana", "F", "Reed"),
+            (D(1980, 1, 1), "002", D(2020, 12, 31), D(2019, 1, 1), "Bo", "M", "Ng"),
+            (D(1990, 1, 1), "003", D(2020, 12, 31), D(2019, 1, 1), "Cy", "U", "Oh"),
+            (D(1960, 1, 1), "id005", D(2020, 12, 31), D(2019, 1, 1), "Di", "F", "Lu"),
+        ],
+        schemas.ENROLLMENT_SCHEMA,
+    )
+    from rxledger.operators import members as member_ops
+    from rxledger.operators import summary as summary_ops
+    from rxledger.plans import incremental
+
+    enrollment = member_ops.prepare_enrollment(spans)
+    lookup = spark.createDataFrame(
+        [("111111111", "111111111", "alpha"), ("222222222", "222222222", "beta")],
+        "lookup_key string, ndc_9 string, generic_name string",
+    )
+    start, end = D(2020, 1, 1), D(2020, 6, 30)
+    out = os.path.join(scratch, "docs")
+    later = os.path.join(scratch, "later")
+    os.makedirs(later)
+    os.rename(os.path.join(landing, "extract_2.parquet"), os.path.join(later, "extract_2.parquet"))
+    first = {
+        r["file_name"]: r["document"]
+        for r in incremental.refresh_patient_documents(
+            spark, landing, os.path.join(scratch, "state"), out, enrollment, lookup, start=start, end=end
+        ).collect()
+    }
+    assert set(first) == {"patient_ID001.json", "patient_ID002.json", "patient_ID005.json"}
+    kept_mtime = os.path.getmtime(os.path.join(out, "patient_ID005.json"))
+    os.rename(os.path.join(later, "extract_2.parquet"), os.path.join(landing, "extract_2.parquet"))
+    final = {
+        r["file_name"]: r["document"]
+        for r in incremental.refresh_patient_documents(
+            spark, landing, os.path.join(scratch, "state"), out, enrollment, lookup, start=start, end=end
+        ).collect()
+    }
+    named = claim_ops.in_period(claim_ops.prepare_claims(df), start, end).join(lookup.select("ndc_9", "generic_name"), "ndc_9")
+    full = summary_ops.medication_summary(
+        summary_ops.card_drug_totals(named), member_ops.active_span_counts(enrollment, D(2020, 7, 1))
+    )
+    expected = {r["file_name"]: r["document"] for r in summary_ops.patient_documents(full).collect()}
+    assert final == expected
+    on_disk = sorted(f for f in os.listdir(out) if f.startswith("patient_ID"))
+    assert on_disk == sorted(expected)
+    assert "patient_ID002.json" not in on_disk  # its claims net to zero in the last extract
+    assert first["patient_ID005.json"] == expected["patient_ID005.json"]
+    assert os.path.getmtime(os.path.join(out, "patient_ID005.json")) == kept_mtime  # not rewritten
