@@ -8,6 +8,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rxledger import runtime
+from rxledger.operators.sizing import broadcast_if_small
 from rxledger.plans import inputs, summary
 from rxledger.plans import sql_common as sql
 from rxledger.schemas import PATIENT
@@ -113,14 +115,20 @@ def amount_outlier_claims(spark: SparkSession, tables_dir: str, factor: float =
 
     The exact lower median per product is Spark's ``percentile_disc(0.5)``,
     a partially aggregated count per distinct value, so a dominant product
-    is combined across tasks rather than sorted in one.
+    is combined across tasks rather than sorted in one. The medians (one row
+    per product) are checkpointed and broadcast after measuring their size,
+    so the claims of a dominant product are never shuffled to one task.
     """
     prepared = inputs.prepared_claims(spark, tables_dir)
     priced = prepared.where(
         F.col("ndc_9").isNotNull() & F.col("allowed_amount").isNotNull() & (F.col("allowed_amount") > 0)
     ).withColumn("unit_amount", F.col("allowed_amount").cast("double") / F.col("days_supply").cast("double"))
-    medians = priced.groupBy("ndc_9").agg(
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY unit_amount)").alias("median_unit")
+    medians = broadcast_if_small(
+        runtime.materialize(
+            priced.groupBy("ndc_9").agg(
+                F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY unit_amount)").alias("median_unit")
+            )
+        )
     )
     return (
         priced.join(medians, "ndc_9")

@@ -19,6 +19,7 @@ from rxledger.operators import claims as claim_ops
 from rxledger.operators import drugs as drug_ops
 from rxledger.operators import members as member_ops
 from rxledger.operators import summary as summary_ops
+from rxledger.operators.skew import salted_join
 from rxledger.plans import inputs
 from rxledger.plans import sql_common as sql
 from rxledger.plans.inputs import AS_OF, PERIOD_END, PERIOD_START
@@ -71,11 +72,12 @@ def enrolled_member_claims(
 ) -> DataFrame:
     """The summary's inner join: each active span row with each period claim
     of its card id. A member with k active spans has each claim k times. The
-    join is on card_id; a card id with very many claims is split across tasks
-    by adaptive skew-join handling."""
+    join is on card_id; the claims of a card id holding a large share of all
+    rows are salted over several tasks (see ``operators.skew``)."""
     spans = enrolled_as_of(spark, tables_dir, as_of).select(*PATIENT)
     claims = inputs.period_claims(spark, tables_dir, start, end)
-    return spans.join(claims, "card_id").select(
+    joined = salted_join(claims, spans, "card_id", spread_by=["claim_number", "fill_date", "ndc_11"])
+    return joined.select(
         *PATIENT, "claim_number", "fill_date", "ndc_11", "claim_status", "days_supply", "allowed_amount", "ndc_9"
     )
 

@@ -184,3 +184,21 @@ def test_legacy_amounts(spark):
 def test_analysis_errors_surface(spark):
     with pytest.raises(AnalysisException):
         spark.createDataFrame([(1,)], "x int").select(F.col("missing")).collect()
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_salted_join_equals_plain_join(spark, how):
+    from rxledger.operators.skew import hot_keys, salted_join
+    from tests.compare import assert_same_rows, spark_rows
+
+    # Made-up rows: key "hot" holds most of the large side; NULL keys never match.
+    large = spark.createDataFrame(
+        [("hot", i, f"c{i}") for i in range(3000)] + [("k1", 1, "a"), ("k2", 2, "b"), (None, 3, "n"), ("none", 4, "x")],
+        "card_id string, n int, claim string",
+    )
+    small = spark.createDataFrame(
+        [("hot", "Ana"), ("hot", "ANA"), ("k1", "Bo"), ("k2", None), (None, "Nu")], "card_id string, first_name string"
+    )
+    assert hot_keys(large, "card_id", 8) == ["hot"]
+    got = salted_join(large, small, "card_id", spread_by=["claim"], salts=7, how=how)
+    assert_same_rows(spark_rows(got), spark_rows(large.join(small, "card_id", how)))
