@@ -107,3 +107,19 @@ def test_summary_does_not_depend_on_partitioning(spark, data_root):
         assert_same_rows(spark_rows(other), spark_rows(base))
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous)
+
+
+def test_append_extracts_to_claims_table(spark, small, scratch):
+    from rxledger.plans import ingest
+    from rxledger.sources import extract_parser
+
+    lines = tables.extract_text(spark, small)
+    claims, quarantine = extract_parser.parse_extract_lines(lines)
+    table, bad = os.path.join(scratch, "claims_table"), os.path.join(scratch, "quarantine")
+    run = ingest.append_extracts(lines, table, bad)
+    assert run.appended_rows == claims.count()
+    assert run.quarantined_lines == quarantine.count() > 0
+    back = spark.read.parquet(table)
+    assert sorted(back.columns) == sorted(n for n, _ in schemas.CLAIM_COLUMNS)
+    again = ingest.append_extracts(lines, table, bad)
+    assert spark.read.parquet(table).count() == 2 * again.appended_rows
