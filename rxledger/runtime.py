@@ -28,33 +28,57 @@ def fresh_dir(spark: SparkSession, prefix: str) -> str:
     return f"{work_dir(spark)}/{prefix}-{uuid.uuid4().hex}"
 
 
+def _package_zip() -> bytes:
+    """This package as a zip archive, built in memory."""
+    import io
+    import os
+    import zipfile
+
+    import rxledger
+
+    package_dir = os.path.dirname(os.path.abspath(rxledger.__file__))
+    root = os.path.dirname(package_dir)
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as archive:
+        for folder, _dirs, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    path = os.path.join(folder, name)
+                    archive.write(path, os.path.relpath(path, root))
+    return buffer.getvalue()
+
+
 def ensure_package_on_executors(spark: SparkSession) -> None:
     """Make this package importable by the executors' Python workers.
 
     Steps that run Python in the executors (Pandas functions) need the
-    package there. It is zipped once per SparkContext on the driver and
-    registered with ``SparkContext.addPyFile``; Spark then ships the archive
-    to every executor, as ``--py-files`` does (harmless where the package is
-    installed on the executors already).
+    package there. It is zipped once per SparkContext and registered with
+    ``SparkContext.addPyFile``, which ships it to every executor as
+    ``--py-files`` does (harmless where the package is installed already).
+    The archive is written to the shared checkpoint folder; only when the
+    session names none is it kept in a temporary folder on the driver, from
+    where Spark serves it.
     """
-    import os
-    import shutil
     import tempfile
 
-    import rxledger
-
     sc = spark.sparkContext
     if getattr(sc, "_rxledger_package_shipped", False):
         return
-    package_dir = os.path.dirname(os.path.abspath(rxledger.__file__))
-    archive_dir = tempfile.mkdtemp(prefix="rxledger-package-")
-    archive = shutil.make_archive(
-        os.path.join(archive_dir, "rxledger"),
-        "zip",
-        root_dir=os.path.dirname(package_dir),
-        base_dir=os.path.basename(package_dir),
-    )
-    sc.addPyFile(archive)
+    data = _package_zip()
+    shared = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if shared:
+        from pyarrow import fs as pafs
+
+        target = f"{shared.rstrip('/')}/package-{uuid.uuid4().hex}/rxledger.zip"
+        fs, path = pafs.FileSystem.from_uri(target)
+        fs.create_dir(path.rsplit("/", 1)[0], recursive=True)
+        with fs.open_output_stream(path) as out:
+            out.write(data)
+    else:
+        target = f"{tempfile.mkdtemp(prefix='rxledger-package-')}/rxledger.zip"
+        with open(target, "wb") as out:
+            out.write(data)
+    sc.addPyFile(target)
     sc._rxledger_package_shipped = True
 
 
