@@ -34,6 +34,11 @@ def hot_keys(df: DataFrame, key: str, partitions: int, min_rows: int | None = No
         counts.unpersist()
 
 
+def _shuffle_partitions(df: DataFrame) -> int:
+    setting = df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")
+    return int(setting) if setting.isdigit() else df.sparkSession.sparkContext.defaultParallelism
+
+
 def salted_join(
     large: DataFrame,
     small: DataFrame,
@@ -50,7 +55,7 @@ def salted_join(
     ``small`` (both keep every row of ``large`` once per match)."""
     if how not in ("inner", "left"):
         raise ValueError("salted_join supports inner and left joins")
-    n = partitions or int(large.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or _shuffle_partitions(large)
     hot = hot_keys(large, key, n)
     if not hot:
         return large.join(small, key, how)

@@ -123,3 +123,15 @@ def test_append_extracts_to_claims_table(spark, small, scratch):
     assert sorted(back.columns) == sorted(n for n, _ in schemas.CLAIM_COLUMNS)
     again = ingest.append_extracts(lines, table, bad)
     assert spark.read.parquet(table).count() == 2 * again.appended_rows
+
+
+def test_json_lines_keep_card_ids_as_text(spark, data_root, scratch):
+    from rxledger.sinks import write_json_lines
+
+    tables_dir = os.path.join(data_root, "sf0.001")
+    docs = summary.patient_document_export(spark, tables_dir)
+    path = os.path.join(scratch, "jsonl")
+    write_json_lines(docs, path)
+    back = spark.read.schema("file_name string, document string").json(path)
+    assert_same_rows(spark_rows(back), spark_rows(docs))
+    assert back.where(F.col("file_name").startswith("patient_ID0")).count() > 0
