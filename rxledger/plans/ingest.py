@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
+
+from rxledger import runtime
 
 from rxledger.schemas import CLAIM_COLUMNS
 from rxledger.sources import extract_parser, tables
@@ -33,15 +34,14 @@ class IngestRun:
 def append_extracts(lines: DataFrame, claims_table: str, quarantine_table: str) -> IngestRun:
     """Parse extract lines and append the claim rows to a Parquet claims table
     (partitioned by extract date) and the bad lines to a quarantine table.
-    Both are written by Spark from the executors; the row counts are observed
-    during the writes, not by extra passes."""
-    claims, quarantine = extract_parser.parse_extract_lines(lines)
-    appended, quarantined = Observation("appended"), Observation("quarantined")
-    rows = extract_parser.claim_rows_of(claims).observe(appended, F.count(F.lit(1)).alias("n"))
+    The lines are parsed once into a checkpoint in the session's checkpoint
+    folder; both outputs and their counts are taken from it."""
+    parsed = runtime.materialize(extract_parser.parse_lines(lines))
+    claims, quarantine = extract_parser.split_parsed(parsed)
+    rows = extract_parser.claim_rows_of(claims)
     rows.write.mode("append").partitionBy("uploadDate").parquet(claims_table)
-    bad = quarantine.observe(quarantined, F.count(F.lit(1)).alias("n"))
-    bad.write.mode("append").parquet(quarantine_table)
-    return IngestRun(appended_rows=appended.get["n"], quarantined_lines=quarantined.get["n"])
+    quarantine.write.mode("append").parquet(quarantine_table)
+    return IngestRun(appended_rows=rows.count(), quarantined_lines=quarantine.count())
 
 
 _FIELDS = []
