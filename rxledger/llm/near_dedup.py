@@ -37,9 +37,6 @@ COORDINATES = 64
 #: Collisions of a candidate. A pair at similarity 0.85 has 54 on average, and
 #: fewer than 40 about once in a million.
 MATCHES = 40
-#: Counters of how frequent postings are; a posting is counted with all that
-#: fall on the same one, which affects the order of merging but no result.
-COUNTERS = 1 << 21
 #: Rounds in which documents meet a few random members of their lists, and how
 #: many. Only what they leave apart is compared pair by pair.
 ROUNDS, MEET = 2, 4
@@ -93,22 +90,22 @@ def _postings(column: pa.Array) -> np.ndarray:
     return mix(sig.astype(np.uint64) | (np.arange(COORDINATES, dtype=np.uint64) << np.uint64(32)))
 
 
-def _count_postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _posted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        counter, n = np.unique(_postings(batch["signature"]) % np.uint64(COUNTERS), return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(counter.astype(np.int64)), pa.array(n)], ["counter", "n"])
+        posting = _postings(batch["signature"]).ravel().view(np.int64)
+        doc = np.repeat(batch["doc_id"].to_numpy(), COORDINATES)
+        yield pa.RecordBatch.from_arrays([pa.array(posting), pa.array(doc)], ["posting", "doc_id"])
 
 
-def _rare_postings(frequency, matches: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            posting = _postings(batch["signature"])
-            order = np.lexsort((posting, frequency.value[posting % np.uint64(COUNTERS)]))
-            rare = np.take_along_axis(posting, order[:, : COORDINATES - matches + 1], 1)
-            doc = np.repeat(batch["doc_id"].to_numpy(), rare.shape[1])
-            yield pa.RecordBatch.from_arrays([pa.array(rare.ravel().view(np.int64)), pa.array(doc)], ["posting", "doc_id"])
-
-    return run
+def posting_lists(signature: DataFrame, matches: int) -> DataFrame:
+    """(posting, doc_id) of the lists to be merged: of each document the
+    ``COORDINATES - matches + 1`` rarest postings, without those that no other
+    document has. A document with fewer than ``matches`` shared ones has none."""
+    posted = signature.mapInArrow(_posted, "posting long, doc_id long")
+    shared = posted.groupBy("posting").agg(F.count("*").alias("n")).where("n > 1")
+    own = posted.join(shared, "posting").groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("n", "posting"))).alias("p"))
+    rare = own.where(F.size("p") >= matches).withColumn("p", F.expr(f"slice(p, 1, size(p) - {matches} + 1)"))
+    return rare.select(F.explode("p.posting").alias("posting"), "doc_id")
 
 
 def _sets(k: int):
@@ -146,9 +143,9 @@ def _links(percent: int):
 class _Groups:
     """Groups of linked documents, found round by round over the posting lists."""
 
-    def __init__(self, lists: DataFrame, signature: DataFrame, shingles: DataFrame, matches: int, percent: int):
-        self.lists, self.signature, self.shingles = lists, signature, shingles
-        self.matches, self.percent = matches, percent
+    def __init__(self, docs: DataFrame, lists: DataFrame, signature: DataFrame, k: int, matches: int, percent: int):
+        self.docs, self.lists, self.signature = docs, lists, signature
+        self.k, self.matches, self.percent = k, matches, percent
         self.group = lists.select("doc_id", F.col("doc_id").alias("group")).distinct()
 
     def open_lists(self, turn: int) -> DataFrame:
@@ -169,10 +166,17 @@ class _Groups:
         b = self.signature.select(F.col("doc_id").alias("b"), F.col("signature").alias("of_b"))
         return pairs.join(a, "a").join(b, "b").mapInArrow(_collisions(self.matches), "a long, b long, n int")
 
+    def shingles(self, ids: DataFrame) -> DataFrame:
+        """The full shingle sets of some documents."""
+        some = self.docs.join(broadcast_if_small(ids), "doc_id").dropDuplicates(["doc_id"])
+        return tables.saved(some.mapInArrow(_sets(self.k), "doc_id long, shingles binary"), "shingles")
+
     def confirm(self, pairs: DataFrame) -> None:
         """Merge the groups of the pairs that are similar enough."""
-        a = self.shingles.select(F.col("doc_id").alias("a"), F.col("shingles").alias("shingles_a"))
-        b = self.shingles.select(F.col("doc_id").alias("b"), F.col("shingles").alias("shingles_b"))
+        pairs = tables.saved(pairs.select("a", "b"), "pairs")
+        shingles = self.shingles(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
+        a = shingles.select(F.col("doc_id").alias("a"), F.col("shingles").alias("shingles_a"))
+        b = shingles.select(F.col("doc_id").alias("b"), F.col("shingles").alias("shingles_b"))
         links = pairs.join(a, "a").join(b, "b").mapInArrow(_links(self.percent), "a long, b long")
         of_a, of_b = self.group.toDF("a", "group_a"), self.group.toDF("b", "group_b")
         self.merge(links.join(of_a, "a").join(of_b, "b").select("group_a", "group_b"))
@@ -197,9 +201,10 @@ class _Groups:
         out so that every two documents that may be linked and still stand in two
         groups share a pair of blocks. A block holds about BLOCK_BYTES. A group that
         fills blocks of its own isn't compared with itself."""
-        rest = self.open_lists(0).select("posting", "doc_id")
+        rest = tables.saved(self.open_lists(0).select("posting", "doc_id"), "open")
         area = min_label_components(rest, "doc_id", "posting").withColumnRenamed("component", "area")
-        left = tables.saved(area.join(self.group, "doc_id").join(self.shingles, "doc_id"), "left")
+        shingles = self.shingles(rest.select("doc_id").distinct())
+        left = tables.saved(area.join(self.group, "doc_id").join(shingles, "doc_id"), "left")
         size = F.sum(F.octet_length("shingles") + 64)
         of_group = left.groupBy("area", "group").agg(size.alias("size"))
         own = F.when(F.col("size") >= BLOCK_BYTES, F.col("group"))
@@ -304,22 +309,9 @@ def near_duplicates(docs: DataFrame, percent: int = 85, k: int = 5, matches: int
         .select(*equal, "first.*"),
         "nodes",
     )
-    postings = nodes.select("doc_id", "signature")
-    counted = postings.mapInArrow(_count_postings, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n"))
-    frequent = counted.where("n > 1").toArrow()  # at most COUNTERS rows
-    frequency = np.zeros(COUNTERS, np.uint8)
-    frequency[frequent["counter"].to_numpy()] = np.log2(frequent["n"].to_numpy()) * 4
-    rare = postings.mapInArrow(
-        _rare_postings(spark.sparkContext.broadcast(frequency), matches), "posting long, doc_id long"
-    )
-    shared = rare.groupBy("posting").agg(F.count("*").alias("n")).where("n > 1").select("posting")
-    lists = tables.saved(rare.join(shared, "posting"), "lists")
-    posted = broadcast_if_small(lists.select("doc_id").distinct())
-    shingles = tables.saved(
-        docs.join(posted, "doc_id").dropDuplicates(["doc_id"]).mapInArrow(_sets(k), "doc_id long, shingles binary"),
-        "shingles",
-    )
-    groups = _Groups(lists, postings, shingles, matches, percent)
+    signature = nodes.select("doc_id", "signature")
+    lists = tables.saved(posting_lists(signature, matches), "lists")
+    groups = _Groups(docs, lists, signature, k, matches, percent)
     for turn in range(ROUNDS):
         groups.meet_some(turn)
     groups.meet_all()
