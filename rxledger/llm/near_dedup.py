@@ -149,10 +149,11 @@ class _Groups:
         self.group = lists.select("doc_id", F.col("doc_id").alias("group")).distinct()
 
     def open_lists(self, turn: int) -> DataFrame:
-        """The postings of lists that hold several groups, with random members."""
+        """The postings of lists that hold several groups, with random members. Lists
+        of much the same documents have the same ones, so their pairs coincide."""
         posted = self.lists.join(self.group, "doc_id")
         some = [
-            F.min(F.struct(F.xxhash64("doc_id", "posting", F.lit(MEET * turn + i)).alias("by"), "doc_id", "group"))
+            F.min(F.struct(F.xxhash64("doc_id", F.lit(MEET * turn + i)).alias("by"), "doc_id", "group"))
             for i in range(MEET)
         ]
         lists = posted.groupBy("posting").agg(
