@@ -18,6 +18,7 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,7 +79,7 @@ class Items:
     """Benchmark items by window size, with a block index of their fingerprints."""
 
     def __init__(self, ids: list, texts: list[str]):
-        words = Words(pa.array(texts, pa.string()))
+        words = Words(pc.utf8_lower(pa.array(texts, pa.string())))
         self.ids, self.length, self.shingles, self.offset = ids, [], [], []
         by_size = defaultdict(list)
         for i, (a, b) in enumerate(zip(words.first[:-1], words.first[1:], strict=True)):
@@ -129,7 +130,7 @@ def _found(items, similarity: float):
         known: Items = items.value
         for batch in batches:
             for part in parts(batch):
-                words = Words(part["text"])
+                words = Words(pc.utf8_lower(part["text"]))
                 of_doc = np.repeat(np.arange(len(words)), np.diff(words.first))
                 hashes, anchors = WindowHashes(words.hash), minimisers(words.hash)
                 best: dict[tuple[int, int], float] = {}
