@@ -321,7 +321,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, k: int = 5, matches: int
     )
     return (
         sketches.join(component, equal, "left")
-        .withColumn("component_id", F.coalesce("component_id", "doc_id"))
+        .withColumn("component_id", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")))
         .select(
             "doc_id",
             "n_shingles",
