@@ -1,62 +1,60 @@
 """The drug dictionary: JSON objects that map a key to a product code and name.
 
 Each file body is one JSON object ``{key: {"id": ..., "genericName": ...}}``.
-It is parsed by Spark's JSON reader in the executors (``from_json`` into a map
-keeps repeated keys in text order, so ``posexplode`` tells which occurrence
-came last). Bodies that are not one JSON object, and entries whose ``id`` or
-``genericName`` is missing, NULL or not a string, fail the job.
+Bodies are parsed strictly in the executors, one at a time, and repeated keys are
+kept in text order. A body that is anything but one valid JSON object, and an
+entry whose ``id`` or ``genericName`` is missing, null or not a string, fail the
+job, whichever columns are asked for.
 """
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxledger import schemas
+from rxledger import runtime, schemas
 
-_OBJECT_TEXT = r"^\s*\{[\s\S]*\}\s*$"
+_ENTRIES = "file_name string, pos int, lookup_key string, ndc_9 string, generic_name string"
 
 
-def _string_field(entry, name: str):
-    """The named field of a parsed entry if it is a JSON string, else an error."""
-    value = F.expr(f"variant_get({entry}, '$.{name}')")
-    kind = F.expr(f"schema_of_variant(variant_get({entry}, '$.{name}'))")
-    return F.when(kind == F.lit("STRING"), value.cast("string")).otherwise(
-        F.raise_error(
-            F.concat(
-                F.lit(f"drug dictionary entry without a string {name}: key "),
-                F.coalesce(F.col("lookup_key"), F.lit("NULL")),
-                F.lit(" in "),
-                F.coalesce(F.col("file_name"), F.lit("NULL")),
-            )
-        )
-    )
+class _Pairs(list):
+    """The members of a JSON object in text order, repeated keys included."""
+
+
+def _entries_of(file_name: str | None, body: str | None) -> Iterator[tuple]:
+    try:
+        members = json.loads(body or "", object_pairs_hook=_Pairs)
+    except ValueError as error:
+        raise ValueError(f"drug dictionary file is not one JSON object: {file_name}: {error}") from None
+    if not isinstance(members, _Pairs):
+        raise ValueError(f"drug dictionary file is not one JSON object: {file_name}")
+    for pos, (key, entry) in enumerate(members):
+        fields = dict(entry) if isinstance(entry, _Pairs) else {}
+        for name in ("id", "genericName"):
+            if not isinstance(fields.get(name), str):
+                raise ValueError(f"drug dictionary entry without a string {name}: key {key} in {file_name}")
+        yield file_name, pos, key, fields["id"], fields["genericName"]
+
+
+def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    names = ["file_name", "pos", "lookup_key", "ndc_9", "generic_name"]
+    kinds = [pa.string(), pa.int32(), pa.string(), pa.string(), pa.string()]
+    for batch in batches:
+        for file_name, body in zip(batch["file_name"].to_pylist(), batch["body"].to_pylist(), strict=True):
+            rows = list(_entries_of(file_name, body))
+            columns = [pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds)]
+            yield pa.RecordBatch.from_arrays(columns, names)
 
 
 def lookup_entries(files: DataFrame) -> DataFrame:
     """Every entry of every body, checked: (file_name, pos, lookup_key, ndc_9,
     generic_name). pos is the entry's position in its body's text."""
-    body_ok = F.col("body").rlike(_OBJECT_TEXT)
-    checked = files.select(
-        "file_name",
-        F.when(body_ok, F.col("body")).otherwise(
-            F.raise_error(F.concat(F.lit("drug dictionary file is not one JSON object: "), F.col("file_name")))
-        ).alias("body"),
-    )
-    entries = checked.select(
-        "file_name",
-        F.posexplode(F.from_json("body", "map<string,string>", {"mode": "FAILFAST"})).alias(
-            "pos", "lookup_key", "entry_text"
-        ),
-    )
-    parsed = entries.withColumn("entry", F.expr("parse_json(entry_text)"))
-    return parsed.select(
-        "file_name",
-        "pos",
-        "lookup_key",
-        _string_field("entry", "id").alias("ndc_9"),
-        _string_field("entry", "genericName").alias("generic_name"),
-    )
+    runtime.ensure_package_on_executors(files.sparkSession)
+    return files.select("file_name", "body").mapInArrow(_parse, _ENTRIES)
 
 
 def kept_entries(entries: DataFrame) -> DataFrame:

@@ -202,3 +202,19 @@ def test_salted_join_equals_plain_join(spark, how):
     assert hot_keys(large, "card_id", 8) == ["hot"]
     got = salted_join(large, small, "card_id", spread_by=["claim"], salts=7, how=how)
     assert_same_rows(spark_rows(got), spark_rows(large.join(small, "card_id", how)))
+
+
+@pytest.mark.parametrize(
+    "body",
+    [
+        '{"1": {"id": "a", "genericName": "b"}} {"2": {"id": "c", "genericName": "d"}}',
+        '{"1": {"id": "a", "genericName": "b"}}}',
+        '{"1": {"id": "a", "genericName": "b"}} end',
+        "{'1': {'id': 'a', 'genericName': 'b'}}",
+        '{"1": "{\\"id\\": \\"a\\", \\"genericName\\": \\"b\\"}"}',
+        '{"1": {"genericName": "b"}}',
+    ],
+)
+def test_bad_dictionary_files_fail_even_a_count(spark, body):
+    with pytest.raises(Exception, match="drug dictionary"):
+        drug_lookup.prepare_drug_lookup(_lookup_files(spark, [("bad.json", body)])).count()
