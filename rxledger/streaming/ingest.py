@@ -21,7 +21,7 @@ def file_lines(files: DataFrame) -> DataFrame:
     """(extract_name, line_no, line) of whole-text files (file_name, text).
     A final line break does not make an extra line."""
     lines = files.select(
-        "extract_name", F.posexplode(F.split(F.regexp_replace("text", "\n$", ""), "\n", -1)).alias("pos", "line")
+        "extract_name", F.posexplode(F.split(F.regexp_replace("text", "\n\\z", ""), "\n", -1)).alias("pos", "line")
     )
     return lines.select("extract_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
 

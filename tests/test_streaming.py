@@ -228,3 +228,11 @@ def test_document_refresh_rewrites_only_changed_patients(spark, scratch):
     assert "patient_ID002.json" not in on_disk  # its claims net to zero in the last extract
     assert first["patient_ID005.json"] == expected["patient_ID005.json"]
     assert os.path.getmtime(os.path.join(out, "patient_ID005.json")) == kept_mtime  # not rewritten
+
+
+def test_an_empty_last_line_is_a_line(spark):
+    from rxledger.streaming.ingest import file_lines
+
+    files = spark.createDataFrame([("a", "h\na\n\n"), ("b", "h\na\n"), ("c", "h\na")], "extract_name string, text string")
+    counts = {r["extract_name"]: r["count"] for r in file_lines(files).groupBy("extract_name").count().collect()}
+    assert counts == {"a": 3, "b": 2, "c": 2}
