@@ -120,6 +120,14 @@ def summary_conflicts(summary: DataFrame) -> DataFrame:
     return summary.groupBy("card_id").agg(F.count(F.lit(1)).alias("names")).where(F.col("names") > 1)
 
 
+def checked_card_ids(summary: DataFrame) -> DataFrame:
+    """``summary``; a card id that holds a path separator fails the job, whether
+    or not it gets a file."""
+    bad = F.col("card_id").contains("/") | F.col("card_id").contains("\\")
+    message = F.concat(F.lit("card id holds a path separator: "), F.col("card_id"))
+    return summary.where(F.when(bad, F.raise_error(message).cast("boolean")).otherwise(F.lit(True)))
+
+
 def document_text(first_name: Column, last_name: Column, med_summary: Column) -> Column:
     """The JSON document of a patient: first_name, last_name and med_summary.
     NULL fields are left out; amounts keep four decimals."""

@@ -7,9 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from rxledger import runtime
-
 from rxledger.schemas import CLAIM_COLUMNS
 from rxledger.sources import extract_parser, tables
+from rxledger.streaming import ingest as extract_tables
 
 
 def claims_extract_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -32,16 +32,20 @@ class IngestRun:
 
 
 def append_extracts(lines: DataFrame, claims_table: str, quarantine_table: str) -> IngestRun:
-    """Parse extract lines and append the claim rows to a Parquet claims table
-    (partitioned by extract date) and the bad lines to a quarantine table.
-    The lines are parsed once into a checkpoint in the session's checkpoint
-    folder; both outputs and their counts are taken from it."""
-    parsed = runtime.materialize(extract_parser.parse_lines(lines))
-    claims, quarantine = extract_parser.split_parsed(parsed)
-    rows = extract_parser.claim_rows_of(claims)
-    rows.write.mode("append").partitionBy("uploadDate").parquet(claims_table)
-    quarantine.write.mode("append").parquet(quarantine_table)
-    return IngestRun(appended_rows=rows.count(), quarantined_lines=quarantine.count())
+    """Parse extract lines and add the claim rows to a Parquet claims table and the
+    bad lines to a quarantine table, both partitioned by extract. An extract that
+    is there already is replaced, so that a second run adds nothing."""
+    extract_tables.ingest_batch(lines, claims_table, quarantine_table)
+    claims, quarantine = extract_parser.parse_extract_lines(lines)
+    return IngestRun(appended_rows=claims.count(), quarantined_lines=quarantine.count())
+
+
+def claims_extract_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Add every raw extract to a new claims table below the session's work
+    folder, quarantining bad lines, and return the rows of that table."""
+    target = runtime.fresh_dir(spark, "ingested")
+    append_extracts(tables.extract_text(spark, tables_dir), f"{target}/claims", f"{target}/quarantine")
+    return extract_tables.read_ingested(spark, f"{target}/claims")
 
 
 _FIELDS = []

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rxledger.operators import claims as claim_ops
 from rxledger.operators import drugs as drug_ops
 from rxledger.operators import members as member_ops
-from rxledger.sources import drug_lookup, tables
+from rxledger.sources import csv_files, drug_lookup, tables
 
 # Parameters of the patient summary: enrollment date and fill period.
 AS_OF = dt.date(2020, 7, 1)
@@ -54,3 +55,32 @@ def named_period_claims(
     codes with a NULL generic_name)."""
     claims = period_claims(spark, tables_dir, start, end, legacy_types)
     return drug_ops.attach_generic_names(claims, drug_lookup_table(spark, tables_dir), how=how)
+
+
+@dataclass
+class RawInputs:
+    """What the summary job reads, as delivered: claim rows, enrollment spans and
+    dictionary files."""
+
+    claim_rows: DataFrame
+    member_spans: DataFrame
+    lookup_files: DataFrame
+
+
+def from_tables(spark: SparkSession, tables_dir: str) -> RawInputs:
+    """The Parquet tables of a folder."""
+    return RawInputs(
+        tables.claim_rows(spark, tables_dir),
+        tables.member_spans(spark, tables_dir),
+        tables.lookup_files(spark, tables_dir),
+    )
+
+
+def from_files(spark: SparkSession, claims: str, enrollment: str, dictionary: str) -> RawInputs:
+    """Claims extracts and the enrollment file as CSV, the dictionary as JSON
+    files; each a file, a folder or a glob."""
+    return RawInputs(
+        csv_files.read_claims_csv(spark, claims),
+        csv_files.read_enrollment_csv(spark, enrollment),
+        drug_lookup.read_drug_lookup_json(spark, dictionary),
+    )

@@ -25,6 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxledger import runtime
+from rxledger.operators import claims as claim_ops
+from rxledger.operators import drugs as drug_ops
 from rxledger.operators import members as member_ops
 from rxledger.operators import summary as summary_ops
 from rxledger.plans import inputs
@@ -32,6 +34,7 @@ from rxledger.plans import sql_common as sql
 from rxledger.plans.inputs import AS_OF, PERIOD_END, PERIOD_START
 from rxledger.schemas import LEGACY_TOTAL_AMOUNT, PATIENT, TOTAL_AMOUNT
 from rxledger.sinks import patient_files
+from rxledger.sources import drug_lookup
 
 
 def card_drug_totals(
@@ -202,7 +205,7 @@ class SummaryRun:
 
 def run_summary_job(
     spark: SparkSession,
-    tables_dir: str,
+    source: str | inputs.RawInputs,
     output_dir: str,
     as_of: dt.date = AS_OF,
     start: dt.date = PERIOD_START,
@@ -212,7 +215,8 @@ def run_summary_job(
 ) -> SummaryRun:
     """The summary job end to end: build the per-patient summary, record the
     unmatched counts, list card ids with conflicting names, and write one
-    document per remaining card id into ``output_dir``.
+    document per remaining card id into ``output_dir``. ``source`` is a folder of
+    tables, or what ``inputs.from_files`` reads from CSV and JSON files.
 
     Claims are netted and named once: their per (card, drug, unknown code)
     aggregate is checkpointed to the session's checkpoint folder and gives
@@ -221,16 +225,19 @@ def run_summary_job(
     computation and survive the loss of executors.
     """
     runtime.work_dir(spark)
-    named = inputs.named_period_claims(spark, tables_dir, start, end, how="left", legacy_types=legacy_types)
+    raw = inputs.from_tables(spark, source) if isinstance(source, str) else source
+    rows = claim_ops.legacy_amounts(raw.claim_rows) if legacy_types else raw.claim_rows
+    claims = claim_ops.in_period(claim_ops.prepare_claims(rows), start, end)
+    named = drug_ops.attach_generic_names(claims, drug_lookup.prepare_drug_lookup(raw.lookup_files), how="left")
     groups = runtime.materialize(summary_ops.claim_groups(named))
-    enrollment = inputs.enrollment(spark, tables_dir)
+    enrollment = member_ops.prepare_enrollment(raw.member_spans)
     summary = runtime.materialize(
         summary_ops.medication_summary(
             summary_ops.matched_totals(groups), member_ops.active_span_counts(enrollment, as_of)
         )
     )
     conflicts = summary_ops.summary_conflicts(summary)
-    documents = summary_ops.patient_documents(summary, legacy_double_encode)
+    documents = summary_ops.patient_documents(summary_ops.checked_card_ids(summary), legacy_double_encode)
     written = patient_files.write_patient_files(documents.select("file_name", "document"), output_dir)
     n_written = written.count()
     counts = summary_ops.unmatched_counts(groups, member_ops.active_card_spans(enrollment, as_of)).first()
@@ -253,6 +260,14 @@ def patient_medication_summary_job(spark: SparkSession, tables_dir: str) -> Data
     return run.summary
 
 
+def patient_document_export_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every patient document to its file in a fresh folder below the
+    session's work folder, and return (file_name, document)."""
+    documents = runtime.materialize(patient_document_export(spark, tables_dir))
+    patient_files.write_patient_files(documents, runtime.fresh_dir(spark, "patient-documents")).count()
+    return documents
+
+
 # Reference SQL (DuckDB) stating the result of the table-shaped queries above.
 PATIENT_DRUG_TOTALS_SQL = f"WITH {sql.summary_ctes()} SELECT * FROM totals"
 

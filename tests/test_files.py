@@ -112,6 +112,7 @@ def test_summary_does_not_depend_on_partitioning(spark, data_root):
 def test_append_extracts_to_claims_table(spark, small, scratch):
     from rxledger.plans import ingest
     from rxledger.sources import extract_parser
+    from rxledger.streaming.ingest import read_ingested
 
     lines = tables.extract_text(spark, small)
     claims, quarantine = extract_parser.parse_extract_lines(lines)
@@ -119,10 +120,11 @@ def test_append_extracts_to_claims_table(spark, small, scratch):
     run = ingest.append_extracts(lines, table, bad)
     assert run.appended_rows == claims.count()
     assert run.quarantined_lines == quarantine.count() > 0
-    back = spark.read.parquet(table)
-    assert sorted(back.columns) == sorted(n for n, _ in schemas.CLAIM_COLUMNS)
-    again = ingest.append_extracts(lines, table, bad)
-    assert spark.read.parquet(table).count() == 2 * again.appended_rows
+    assert_same_rows(spark_rows(read_ingested(spark, table)), spark_rows(claims))
+    # A second run replaces the extracts and adds nothing.
+    ingest.append_extracts(lines, table, bad)
+    assert_same_rows(spark_rows(read_ingested(spark, table)), spark_rows(claims))
+    assert spark.read.parquet(bad).count() == run.quarantined_lines
 
 
 def test_json_lines_keep_card_ids_as_text(spark, data_root, scratch):
@@ -135,3 +137,60 @@ def test_json_lines_keep_card_ids_as_text(spark, data_root, scratch):
     back = spark.read.schema("file_name string, document string").json(path)
     assert_same_rows(spark_rows(back), spark_rows(docs))
     assert back.where(F.col("file_name").startswith("patient_ID0")).count() > 0
+
+
+def _claim(card, number, status, days, amount, ndc="11111111101", fill="2020-03-01"):
+    values = dict.fromkeys((n for n, _ in schemas.CLAIM_COLUMNS), "")
+    values |= {
+        "card_id": card, "claim_number": number, "claim_status": status, "days_supply": str(days),
+        "allowed_amount": amount, "ndc_11": ndc, "fill_date": fill, "uploadDate": "2020-04-01",
+    }
+    return ",".join(values.values())
+
+
+def _extract(folder, name, *claims):
+    header = ",".join(n for n, _ in schemas.CLAIM_COLUMNS)
+    os.makedirs(folder, exist_ok=True)
+    with open(os.path.join(folder, name), "w", encoding="utf-8") as f:
+        f.write("\n".join([header, *claims]) + "\n")
+
+
+def test_summary_command_from_files_to_documents(spark, scratch):
+    """Claims, members and dictionary are made up for the test."""
+    from rxledger.__main__ import main
+
+    cards = ["00000000001", "00000000002"]
+    claims, out = os.path.join(scratch, "claims"), os.path.join(scratch, "records")
+    _extract(
+        claims, "a.csv",
+        _claim(cards[0], "1", "PAID", 30, "12.50"),
+        _claim(cards[0], "2", "PAID", 30, "99.00"),
+        _claim(cards[1], "3", "DENIED", 30, "5.00"),
+    )
+    _extract(
+        claims, "b.csv",
+        _claim(cards[0], "2", "REVERSAL", -30, "-99.00"),
+        _claim(cards[0], "4", "PAID", 10, "2.25"),
+        _claim(cards[0], "5", "PAID", 10, "7.00", ndc="99999999901"),
+    )
+    members = os.path.join(scratch, "members.csv")
+    with open(members, "w", encoding="utf-8") as f:
+        f.write(",".join(schemas.ENROLLMENT_SCHEMA.names) + "\n")
+        f.write("1980-01-01,ID00000000001,2020-12-31,2019-01-01,ANN,F,LEE\n")
+        f.write("1981-01-01,ID00000000002,2020-12-31,2019-01-01,BO,M,RAY\n")
+    dictionary = os.path.join(scratch, "drugs.json")
+    with open(dictionary, "w", encoding="utf-8") as f:
+        json.dump({"k": {"id": "111111111", "genericName": "alpha"}}, f)
+    main(["--claims", claims, "--enrollment", members, "--dictionary", dictionary, "--output", out])
+    assert os.listdir(out) == [f"patient_ID{cards[0]}.json"]
+    with open(os.path.join(out, os.listdir(out)[0]), encoding="utf-8") as f:
+        assert json.load(f) == {
+            "first_name": "ANN", "last_name": "LEE", "med_summary": {"alpha": {"allowed_amount": 14.75, "days_supply": 40}}
+        }
+
+
+def test_separator_in_an_ambiguous_card_id_fails_the_job(spark):
+    rows = [("0/1", "ANN", "LEE"), ("0/1", "Ann", "LEE")]
+    summary_rows = spark.createDataFrame(rows, "card_id string, first_name string, last_name string")
+    with pytest.raises(Exception, match="path separator"):
+        summary_ops.checked_card_ids(summary_rows).count()
