@@ -218,3 +218,16 @@ def test_salted_join_equals_plain_join(spark, how):
 def test_bad_dictionary_files_fail_even_a_count(spark, body):
     with pytest.raises(Exception, match="drug dictionary"):
         drug_lookup.prepare_drug_lookup(_lookup_files(spark, [("bad.json", body)])).count()
+
+
+def test_components_of_a_long_chain_a_star_and_a_ring(spark):
+    from rxledger.operators.graph import connected_components
+
+    chain = [(i, i + 1) for i in range(100, 140)]
+    star = [(7, i) for i in range(200, 230)]
+    ring = [(300, 305), (305, 301), (301, 304), (304, 300), (300, 300)]
+    links = spark.createDataFrame(chain + star + ring, "a long, b long")
+    got = {r["a"]: r["component"] for r in connected_components(links, "a", "b").collect()}
+    want = dict.fromkeys(range(100, 141), 100) | dict.fromkeys([7, *range(200, 230)], 7)
+    assert got == want | dict.fromkeys((300, 301, 304, 305), 300)
+    assert connected_components(links.where("a = b"), "a", "b").count() == 0
