@@ -115,10 +115,16 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     runtime.ensure_package_on_executors(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
     suffixes = tables.saved(docs.mapInArrow(_suffixes, "doc_id long, at long, start long, behind long, ahead long"), "suffixes")
-    twice = suffixes.groupBy("start").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "at")).alias("least")).where("n > 1")
-    # a start that very many texts share is sorted in shares, each headed by the least suffix
-    share = F.when(F.col("n") > OFTEN, F.pmod(F.xxhash64("doc_id"), F.lit(SPREAD))).otherwise(0)
-    sorted_ = suffixes.join(twice, "start").withColumn("share", share)
+    least = F.min(F.struct("doc_id", "at")).alias("least")
+    twice = tables.saved(suffixes.groupBy("start").agg(F.count("*").alias("n"), least).where("n > 1"), "starts")
+    # a start that very many texts share is sorted in shares, each headed by the least
+    # suffix; they are dealt out before the join, whose partitioning the windows keep
+    often = broadcast_if_small(twice.where(F.col("n") > OFTEN).select("start", F.lit(SPREAD).alias("shares")))
+    share = F.pmod(F.xxhash64("doc_id"), F.coalesce("shares", F.lit(1))).cast("int").alias("share")
+    dealt = suffixes.join(often, "start", "left").select(*suffixes.columns, share)
+    last = F.when(F.col("n") > OFTEN, SPREAD - 1).otherwise(0)
+    heads = twice.select("start", "least", F.explode(F.sequence(F.lit(0), last)).alias("share"))
+    sorted_ = dealt.join(heads, ["start", "share"])
     group, place = Window.partitionBy("start", "share"), F.struct("doc_id", "at")
     # neighbours by what follows, and by what stands in front
     orders = group.orderBy("behind", "ahead", "doc_id", "at"), group.orderBy("ahead", "behind", "doc_id", "at")
