@@ -161,6 +161,13 @@ def test_fingerprints_follow_what_texts_share(spark):
     assert 0.5 < near[0] < 0.7 and near[1] < 0.02 and near[2:] == [1, 1, 0]
 
 
+def test_a_passage_that_very_many_texts_share_is_found_in_each(spark):
+    shared = " ".join(f"s{i}" for i in range(60))
+    docs = {d: f"a{d} b{d} {shared} c{d}" for d in range(repeats.OFTEN + 200)}
+    got = {(r.doc_id, r.first_word, r.last_word) for r in repeats.repeated_passages(table(spark, docs)).collect()}
+    assert got == {(d, 2, 62) for d in docs}
+
+
 def test_repeated_lines_stay_once(spark):
     rng = random.Random(6)
     shared = "\n".join(" ".join(words(rng, 6)) for _ in range(30))
