@@ -1,10 +1,9 @@
 """Sinks: per-patient JSON files and JSON Lines."""
 
 from rxledger.sinks.patient_files import (
-    delete_patient_files,
     write_json_lines,
     write_named_files,
     write_patient_files,
 )
 
-__all__ = ["delete_patient_files", "write_json_lines", "write_named_files", "write_patient_files"]
+__all__ = ["write_json_lines", "write_named_files", "write_patient_files"]

@@ -1,7 +1,8 @@
 """Parse raw claims extract files as they land in a folder.
 
-Each file is read whole (``wholetext``) with its name, split into lines and
-parsed by the rules of the batch parser. ``foreachBatch`` writes the parsed
+Files are read line by line, in as many parts as Spark splits them into, and
+parsed by the rules of the batch parser. Line numbers come from the number of
+lines in each part. ``foreachBatch`` writes the parsed
 rows and the quarantined lines into tables partitioned by extract file name,
 overwriting only the partitions of the files in the batch: a file seen twice,
 or a batch replayed after a restart, replaces its own rows instead of adding
@@ -10,30 +11,36 @@ them again.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rxledger.sources.extract_parser import parse_extract_lines
 
 
-def file_lines(files: DataFrame) -> DataFrame:
-    """(extract_name, line_no, line) of whole-text files (file_name, text).
-    A final line break does not make an extra line."""
-    lines = files.select(
-        "extract_name", F.posexplode(F.split(F.regexp_replace("text", "\n\\z", ""), "\n", -1)).alias("pos", "line")
+def extract_file_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
+    """The lines of extract files landing in a folder, as a stream, in
+    the order of each part of a file."""
+    return (
+        spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+        .text(landing_dir, lineSep="\n")
+        .select(
+            F.col("_metadata.file_name").alias("extract_name"),
+            F.col("_metadata.file_block_start").alias("part"),
+            F.col("value").alias("line"),
+        )
     )
-    return lines.select("extract_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
 
 
-def extract_file_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """The lines of extract files landing in a folder, as a stream."""
-    files = (
-        spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-        .text(landing_dir, wholetext=True)
-        .select(F.col("_metadata.file_name").alias("extract_name"), F.col("value").alias("text"))
+def numbered(lines: DataFrame) -> DataFrame:
+    """(extract_name, line_no, line) of a batch of ``extract_file_stream``."""
+    lines = lines.withColumn("position", F.monotonically_increasing_id())  # grows by one within a part
+    parts = lines.groupBy("extract_name", "part").agg(F.min("position").alias("first"), F.count("*").alias("lines"))
+    before = F.sum("lines").over(Window.partitionBy("extract_name").orderBy("part")) - F.col("lines")
+    line_no = F.col("position") - F.col("first") + F.col("before") + 1
+    return lines.join(parts.withColumn("before", before), ["extract_name", "part"]).select(
+        "extract_name", line_no.cast("int").alias("line_no"), "line"
     )
-    return file_lines(files)
 
 
 def _overwrite_partitions(df: DataFrame, path: str) -> None:
@@ -46,7 +53,7 @@ def _overwrite_partitions(df: DataFrame, path: str) -> None:
 
 
 def ingest_batch(lines: DataFrame, claims_dir: str, quarantine_dir: str) -> None:
-    claims, quarantine = parse_extract_lines(lines)
+    claims, quarantine = parse_extract_lines(numbered(lines))
     _overwrite_partitions(claims, claims_dir)
     _overwrite_partitions(quarantine, quarantine_dir)
 

@@ -1,9 +1,8 @@
-"""Runnable streaming jobs over extract files landing in a folder.
+"""Runnable jobs over extracts landing in a folder.
 
-Each job keeps its state below ``state_dir`` (Spark checkpoints and its
-output tables), runs until the files present have been processed
-(``Trigger.AvailableNow``), and returns its current output. Started again
-later, it continues with the files that arrived in between.
+Each job keeps its tables below ``state_dir``, takes the extracts announced in
+``landing_dir`` one by one (see ``extracts``), and returns its current output.
+Started again later, it continues with the extracts that arrived in between.
 """
 
 from __future__ import annotations
@@ -11,25 +10,25 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rxledger import runtime
 from rxledger.operators import drugs as drug_ops
 from rxledger.operators import members as member_ops
+from rxledger.operators.summary import TOTALS_COLUMNS
 from rxledger.plans.inputs import AS_OF, PERIOD_END, PERIOD_START
-from rxledger.streaming import ingest, netting, reports, versioned
+from rxledger.schemas import NET_AMOUNT
+from rxledger.streaming import ingest, netting, reports
+from rxledger.streaming.extracts import apply_new_extracts
 
 
-def _run(query) -> None:
-    query.awaitTermination()
-
-
-def stream_claims_netting(
-    spark: SparkSession, landing_dir: str, state_dir: str, files_per_batch: int = 1
-) -> DataFrame:
-    """Prepared claims kept current from the extract stream."""
-    balances = f"{state_dir}/balances"
-    _run(netting.start_netting(spark, landing_dir, balances, f"{state_dir}/checkpoint", files_per_batch=files_per_batch))
-    return netting.published_claims(spark, balances)
+def stream_claims_netting(spark: SparkSession, landing_dir: str, state_dir: str) -> DataFrame:
+    """Prepared claims kept current from the extracts."""
+    state = apply_new_extracts(
+        spark, landing_dir, state_dir, {"balances": netting.BALANCES},
+        lambda state, rows, _extract: netting.add_extract(state, rows),
+    )
+    return netting.prepared_claims(state)
 
 
 def stream_patient_drug_totals(
@@ -41,23 +40,14 @@ def stream_patient_drug_totals(
     as_of: dt.date = AS_OF,
     start: dt.date = PERIOD_START,
     end: dt.date = PERIOD_END,
-    files_per_batch: int = 1,
 ) -> DataFrame:
-    """Patient-drug totals kept current from the extract stream against static
-    enrollment and dictionary."""
+    """Patient-drug totals kept current against static enrollment and
+    dictionary."""
     spans = runtime.materialize(member_ops.active_span_counts(enrollment, as_of))
     names = drug_ops.sized_lookup_table(runtime.materialize(drug_ops.lookup_table(lookup)))
-    balances, totals = f"{state_dir}/balances", f"{state_dir}/totals"
-    hook = reports.totals_hook(balances, totals, spans, names, start, end)
-    _run(netting.start_netting(spark, landing_dir, balances, f"{state_dir}/checkpoint", on_batch=[hook], files_per_batch=files_per_batch))
-    current = versioned.read_current(spark, totals)
-    if current is None:
-        return spark.createDataFrame(
-            [],
-            "card_id string, first_name string, last_name string, generic_name string, "
-            "allowed_amount decimal(38,4), days_supply bigint",
-        )
-    return current
+    tables = {"balances": netting.BALANCES, "totals": reports.TOTALS}
+    state = apply_new_extracts(spark, landing_dir, state_dir, tables, reports.totals_step(spans, names, start, end))
+    return state.rows("totals").where("generic_name is not null").select(TOTALS_COLUMNS)
 
 
 def stream_unmatched_count(
@@ -69,42 +59,39 @@ def stream_unmatched_count(
     as_of: dt.date = AS_OF,
     start: dt.date = PERIOD_START,
     end: dt.date = PERIOD_END,
-    files_per_batch: int = 1,
 ) -> DataFrame:
-    """The unmatched-row monitor, recounted after every extract."""
+    """Counts of enrolled claims without a generic name, one row for each
+    extract; the row of the last one covers all claims."""
     cards = runtime.materialize(member_ops.active_card_spans(enrollment, as_of))
     names = drug_ops.sized_lookup_table(runtime.materialize(drug_ops.lookup_table(lookup)))
-    balances, counts = f"{state_dir}/balances", f"{state_dir}/unmatched"
-    hook = reports.unmatched_hook(balances, counts, cards, names, start, end)
-    _run(netting.start_netting(spark, landing_dir, balances, f"{state_dir}/checkpoint", on_batch=[hook], files_per_batch=files_per_batch))
-    current = versioned.read_current(spark, counts)
-    if current is None:
-        return spark.createDataFrame([(0, 0, 0)], "unmatched_rows bigint, unmatched_codes bigint, matched_rows bigint")
-    return current
+    tables = {"balances": netting.BALANCES, "unmatched": reports.UNMATCHED}
+    state = apply_new_extracts(spark, landing_dir, state_dir, tables, reports.unmatched_step(cards, names, start, end))
+    return state.rows("unmatched")
 
 
 def stream_fill_day_counts(
-    spark: SparkSession, landing_dir: str, state_dir: str, allowance_days: int = 30, files_per_batch: int = 1
+    spark: SparkSession, landing_dir: str, state_dir: str, allowance_days: int = 30
 ) -> tuple[DataFrame, DataFrame]:
-    """(daily counts, late rows per extract) from the extract stream."""
-    days, late = f"{state_dir}/days", f"{state_dir}/late"
-    _run(reports.start_fill_day_counts(spark, landing_dir, days, late, f"{state_dir}/checkpoint", allowance_days, files_per_batch))
-    empty_days = "fill_date date, row_count bigint, days_supply bigint, allowed_amount decimal(28,4)"
-    d = versioned.read_current(spark, days)
-    lt = versioned.read_current(spark, late)
-    return (
-        d if d is not None else spark.createDataFrame([], empty_days),
-        lt if lt is not None else spark.createDataFrame([], "uploadDate date, late_rows bigint"),
+    """(daily counts, late rows per extract)."""
+    state = apply_new_extracts(
+        spark, landing_dir, state_dir, {"fill_days": reports.FILL_DAYS}, reports.fill_days_step(allowance_days)
     )
+    counted = state.rows("fill_days")
+    days = counted.where("not late").groupBy("fill_date").agg(
+        F.sum("row_count").alias("row_count"),
+        F.sum("days_supply").alias("days_supply"),
+        F.sum("allowed_amount").cast(NET_AMOUNT).alias("allowed_amount"),
+    )
+    late = counted.groupBy(F.col("extract").try_cast("date").alias("uploadDate")).agg(
+        F.sum(F.when(F.col("late"), F.col("row_count")).otherwise(0)).alias("late_rows")
+    )
+    return days, late
 
 
-def stream_reversal_alerts(
-    spark: SparkSession, landing_dir: str, state_dir: str, files_per_batch: int = 1
-) -> DataFrame:
-    """Alerts emitted so far, each claim key at most once."""
-    alerts = f"{state_dir}/alerts"
-    _run(reports.start_reversal_alerts(spark, landing_dir, alerts, f"{state_dir}/checkpoint", files_per_batch))
-    return spark.read.schema(reports.ALERT_SCHEMA).parquet(alerts)
+def stream_reversal_alerts(spark: SparkSession, landing_dir: str, state_dir: str) -> DataFrame:
+    """Alerts so far, each claim key at most once."""
+    tables = {"supply": reports.SUPPLY, "alerts": reports.ALERTS}
+    return apply_new_extracts(spark, landing_dir, state_dir, tables, reports.alerts_step).rows("alerts")
 
 
 def stream_extract_ingest(
@@ -112,9 +99,7 @@ def stream_extract_ingest(
 ) -> tuple[DataFrame, DataFrame]:
     """(parsed claim rows, quarantined lines) of the extract files landed so far."""
     claims, quarantine = f"{state_dir}/claims", f"{state_dir}/quarantine"
-    _run(
-        ingest.start_extract_ingest(
-            spark, landing_dir, claims, quarantine, f"{state_dir}/checkpoint", files_per_batch=files_per_batch
-        )
-    )
+    ingest.start_extract_ingest(
+        spark, landing_dir, claims, quarantine, f"{state_dir}/checkpoint", files_per_batch=files_per_batch
+    ).awaitTermination()
     return ingest.read_ingested(spark, claims), spark.read.parquet(quarantine)

@@ -11,7 +11,8 @@ import pytest
 from rxledger import schemas
 from rxledger.operators import claims as claim_ops
 from rxledger.sources import extract_parser
-from rxledger.streaming import ingest, jobs
+from rxledger.streaming import extracts, ingest, jobs
+from rxledger.streaming.state import JobState
 from tests.compare import assert_same_rows, spark_rows
 
 D = dt.date
@@ -44,58 +45,85 @@ ROWS = [
 ]
 
 
-def _land(spark, folder):
+def _claims(spark, *uploads):
     df = spark.createDataFrame(ROWS, schemas.CLAIMS_SCHEMA)
-    for i, upload in enumerate((E1, E2, E3)):
-        df.where(df.uploadDate == upload).coalesce(1).write.parquet(os.path.join(folder, f"_stage{i}"))
-    os.makedirs(os.path.join(folder, "landing"))
-    base = 1_600_000_000
-    for i in range(3):
-        stage = os.path.join(folder, f"_stage{i}")
-        part = [f for f in os.listdir(stage) if f.endswith(".parquet")][0]
-        target = os.path.join(folder, "landing", f"extract_{i}.parquet")
-        os.rename(os.path.join(stage, part), target)
-        os.utime(target, (base + i, base + i))
-    return df, os.path.join(folder, "landing")
+    return df.where(df.uploadDate.isin(*uploads)) if uploads else df
+
+
+def _land(spark, folder, *uploads):
+    """Deliver extracts (all if none is named), each in several files."""
+    landing = os.path.join(folder, "landing")
+    extracts.deliver(_claims(spark, *uploads).repartition(4), landing)
+    return landing
 
 
 def test_netting_stream_equals_batch_and_rerun_is_noop(spark, scratch):
-    df, landing = _land(spark, scratch)
-    state = os.path.join(scratch, "state")
-    expected = spark_rows(claim_ops.prepare_claims(df))
+    landing, state = _land(spark, scratch), os.path.join(scratch, "state")
+    expected = [
+        ("001", "c1", D(2020, 2, 20), "11111111101", "PAID", 30, Decimal("5"), "111111111"),
+        ("001", "c2", D(2020, 2, 21), "11111111101", "PAID", 10, Decimal("2"), "111111111"),
+        ("003", "c4", D(2019, 12, 1), "33333333301", "PAID", 5, Decimal("1"), "333333333"),
+        ("003", "c5", None, "33333333301", "PAID", 5, Decimal("1"), "333333333"),
+        ("005", "c7", D(2020, 2, 1), "11111111102", "PAID", 14, Decimal("3"), "111111111"),
+    ]
+    assert_same_rows(spark_rows(claim_ops.prepare_claims(_claims(spark))), expected)
+    assert_same_rows(spark_rows(jobs.stream_claims_netting(spark, landing, state)), expected)
     assert_same_rows(spark_rows(jobs.stream_claims_netting(spark, landing, state)), expected)
+
+
+def test_an_extract_delivered_again_changes_nothing(spark, scratch):
+    landing, state = _land(spark, scratch), os.path.join(scratch, "state")
+    expected = spark_rows(jobs.stream_claims_netting(spark, landing, state))
+    _land(spark, scratch, E1, E3)
     assert_same_rows(spark_rows(jobs.stream_claims_netting(spark, landing, state)), expected)
 
 
 def test_netting_resumes_after_a_stop(spark, scratch):
-    df, landing = _land(spark, scratch)
-    state = os.path.join(scratch, "state")
-    later = os.path.join(scratch, "later")
-    os.makedirs(later)
-    os.rename(os.path.join(landing, "extract_2.parquet"), os.path.join(later, "extract_2.parquet"))
+    landing, state = _land(spark, scratch, E1, E2), os.path.join(scratch, "state")
     first = jobs.stream_claims_netting(spark, landing, state)
-    assert_same_rows(spark_rows(first), spark_rows(claim_ops.prepare_claims(df.where(df.uploadDate < E3))))
-    os.rename(os.path.join(later, "extract_2.parquet"), os.path.join(landing, "extract_2.parquet"))
+    assert_same_rows(spark_rows(first), spark_rows(claim_ops.prepare_claims(_claims(spark, E1, E2))))
+    _land(spark, scratch, E3)
     resumed = jobs.stream_claims_netting(spark, landing, state)
-    assert_same_rows(spark_rows(resumed), spark_rows(claim_ops.prepare_claims(df)))
+    assert_same_rows(spark_rows(resumed), spark_rows(claim_ops.prepare_claims(_claims(spark))))
+
+
+@pytest.mark.parametrize("stop_at", ["add", "commit"])
+def test_a_stop_inside_an_extract_loses_and_repeats_nothing(spark, scratch, monkeypatch, stop_at):
+    landing, state = _land(spark, scratch), os.path.join(scratch, "state")
+    whole = getattr(JobState, stop_at)
+
+    def stops_on_second_extract(self, *args):
+        if len(self.taken) == 1:
+            if stop_at == "add":
+                whole(self, *args)
+            raise RuntimeError("stopped for the test")
+        return whole(self, *args)
+
+    monkeypatch.setattr(JobState, stop_at, stops_on_second_extract)
+    with pytest.raises(Exception, match="stopped for the test"):
+        jobs.stream_fill_day_counts(spark, landing, state)
+    monkeypatch.undo()
+    days, late = jobs.stream_fill_day_counts(spark, landing, state)
+    undisturbed, undisturbed_late = jobs.stream_fill_day_counts(spark, landing, os.path.join(scratch, "other"))
+    assert_same_rows(spark_rows(days), spark_rows(undisturbed))
+    assert_same_rows(spark_rows(late), spark_rows(undisturbed_late))
+
+
+def test_merging_folders_keeps_the_rows(spark, scratch, monkeypatch):
+    monkeypatch.setattr("rxledger.streaming.state.MERGE_AFTER", 1)
+    landing = _land(spark, scratch)
+    got = jobs.stream_claims_netting(spark, landing, os.path.join(scratch, "state"))
+    assert_same_rows(spark_rows(got), spark_rows(claim_ops.prepare_claims(_claims(spark))))
+    assert len(os.listdir(os.path.join(scratch, "state", "tables", "balances"))) == 1
 
 
 def test_alerts_resume_after_a_stop_without_repeating(spark, scratch):
-    _, landing = _land(spark, scratch)
-    state = os.path.join(scratch, "state")
-    later = os.path.join(scratch, "later")
-    os.makedirs(later)
-    os.rename(os.path.join(landing, "extract_2.parquet"), os.path.join(later, "extract_2.parquet"))
+    landing, state = _land(spark, scratch, E1, E2), os.path.join(scratch, "state")
     first = spark_rows(jobs.stream_reversal_alerts(spark, landing, state))
-    os.rename(os.path.join(later, "extract_2.parquet"), os.path.join(landing, "extract_2.parquet"))
+    _land(spark, scratch, E3)
     resumed = spark_rows(jobs.stream_reversal_alerts(spark, landing, state))
-    assert len(first) == 1 and len(resumed) == 2 and set(first) <= set(resumed)
-
-
-def test_netting_with_several_extracts_per_batch(spark, scratch):
-    df, landing = _land(spark, scratch)
-    got = jobs.stream_claims_netting(spark, landing, os.path.join(scratch, "state"), files_per_batch=2)
-    assert_same_rows(spark_rows(got), spark_rows(claim_ops.prepare_claims(df)))
+    assert first == [("001", "c1", D(2020, 2, 20), "11111111101", E2, 0)]
+    assert resumed == [*first, ("002", "c3", D(2020, 3, 1), "22222222201", E3, 0)]
 
 
 def _live(rows):
@@ -106,11 +134,10 @@ def _live(rows):
             yield {n: r[i] for n, i in idx.items()}
 
 
-@pytest.mark.parametrize("files_per_batch", [1, 3])
-def test_reversal_alerts_match_brute_force(spark, scratch, files_per_batch):
-    _, landing = _land(spark, scratch)
+def test_reversal_alerts_match_brute_force(spark, scratch):
+    landing = _land(spark, scratch)
     got = spark_rows(
-        jobs.stream_reversal_alerts(spark, landing, os.path.join(scratch, "state"), files_per_batch=files_per_batch)
+        jobs.stream_reversal_alerts(spark, landing, os.path.join(scratch, "state"))
     )
     live = list(_live(ROWS))
     expected = []
@@ -126,11 +153,10 @@ def test_reversal_alerts_match_brute_force(spark, scratch, files_per_batch):
     assert len(expected) == 2
 
 
-@pytest.mark.parametrize("files_per_batch", [1, 3])
-def test_fill_day_counts_match_brute_force(spark, scratch, files_per_batch):
-    _, landing = _land(spark, scratch)
+def test_fill_day_counts_match_brute_force(spark, scratch):
+    landing = _land(spark, scratch)
     days, late = jobs.stream_fill_day_counts(
-        spark, landing, os.path.join(scratch, "state"), files_per_batch=files_per_batch
+        spark, landing, os.path.join(scratch, "state")
     )
     live = [r for r in _live(ROWS) if r["fill_date"] is not None]
     kept, late_rows, top = {}, {}, None
@@ -172,11 +198,10 @@ def test_extract_ingest_stream_equals_batch_parse(spark, scratch):
     assert quarantine.count() == batch_quarantine.count() == 4
     again, _ = jobs.stream_extract_ingest(spark, landing, os.path.join(scratch, "state"))
     assert again.count() == 5
-    assert ingest.file_lines is not None
 
 
 def test_document_refresh_rewrites_only_changed_patients(spark, scratch):
-    df, landing = _land(spark, scratch)
+    landing = _land(spark, scratch, E1, E2)
     # Made-up enrollment and dictionary for the made-up claims above.
     spans = spark.createDataFrame(
         [
@@ -199,40 +224,49 @@ def test_document_refresh_rewrites_only_changed_patients(spark, scratch):
     )
     start, end = D(2020, 1, 1), D(2020, 6, 30)
     out = os.path.join(scratch, "docs")
-    later = os.path.join(scratch, "later")
-    os.makedirs(later)
-    os.rename(os.path.join(landing, "extract_2.parquet"), os.path.join(later, "extract_2.parquet"))
-    first = {
-        r["file_name"]: r["document"]
-        for r in incremental.refresh_patient_documents(
+
+    def refresh():
+        documents, withdrawn = incremental.refresh_patient_documents(
             spark, landing, os.path.join(scratch, "state"), out, enrollment, lookup, start=start, end=end
-        ).collect()
-    }
-    assert set(first) == {"patient_ID001.json", "patient_ID002.json", "patient_ID005.json"}
+        )
+        return {r["file_name"]: r["document"] for r in documents.collect()}, [r["file_name"] for r in withdrawn.collect()]
+
+    first, withdrawn = refresh()
+    assert set(first) == {"patient_ID001.json", "patient_ID002.json", "patient_ID005.json"} and not withdrawn
     kept_mtime = os.path.getmtime(os.path.join(out, "patient_ID005.json"))
-    os.rename(os.path.join(later, "extract_2.parquet"), os.path.join(landing, "extract_2.parquet"))
-    final = {
-        r["file_name"]: r["document"]
-        for r in incremental.refresh_patient_documents(
-            spark, landing, os.path.join(scratch, "state"), out, enrollment, lookup, start=start, end=end
-        ).collect()
-    }
-    named = claim_ops.in_period(claim_ops.prepare_claims(df), start, end).join(lookup.select("ndc_9", "generic_name"), "ndc_9")
+    _land(spark, scratch, E3)
+    final, withdrawn = refresh()
+    named = claim_ops.in_period(claim_ops.prepare_claims(_claims(spark)), start, end).join(lookup.select("ndc_9", "generic_name"), "ndc_9")
     full = summary_ops.medication_summary(
         summary_ops.card_drug_totals(named), member_ops.active_span_counts(enrollment, D(2020, 7, 1))
     )
     expected = {r["file_name"]: r["document"] for r in summary_ops.patient_documents(full).collect()}
     assert final == expected
-    on_disk = sorted(f for f in os.listdir(out) if f.startswith("patient_ID"))
-    assert on_disk == sorted(expected)
-    assert "patient_ID002.json" not in on_disk  # its claims net to zero in the last extract
+    for name, document in expected.items():
+        with open(os.path.join(out, name), encoding="utf-8") as f:
+            assert f.read() == document
+    assert withdrawn == ["patient_ID002.json"]  # its claims net to zero in the last extract
     assert first["patient_ID005.json"] == expected["patient_ID005.json"]
     assert os.path.getmtime(os.path.join(out, "patient_ID005.json")) == kept_mtime  # not rewritten
 
 
-def test_an_empty_last_line_is_a_line(spark):
-    from rxledger.streaming.ingest import file_lines
-
-    files = spark.createDataFrame([("a", "h\na\n\n"), ("b", "h\na\n"), ("c", "h\na")], "extract_name string, text string")
-    counts = {r["extract_name"]: r["count"] for r in file_lines(files).groupBy("extract_name").count().collect()}
-    assert counts == {"a": 3, "b": 2, "c": 2}
+def test_lines_are_numbered_across_the_parts_of_a_file(spark, scratch):
+    # Made-up files: an empty last line, none, and one that Spark reads in several parts.
+    texts = {"a": "h\na\n\n", "b": "h\na", "c": "".join(f"line {i}\n" for i in range(1, 3001))}
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    for name, text in texts.items():
+        with open(os.path.join(landing, name), "w", encoding="utf-8") as f:
+            f.write(text)
+    got = []
+    part_size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+    try:
+        lines = ingest.extract_file_stream(spark, landing)
+        lines.writeStream.foreachBatch(lambda batch, _: got.extend(ingest.numbered(batch).collect())).option(
+            "checkpointLocation", os.path.join(scratch, "state")
+        ).trigger(availableNow=True).start().awaitTermination()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", part_size)
+    assert sorted(r for r in got if r[0] != "c") == [("a", 1, "h"), ("a", 2, "a"), ("a", 3, ""), ("b", 1, "h"), ("b", 2, "a")]
+    assert sorted((n, line) for name, n, line in got if name == "c") == [(i, f"line {i}") for i in range(1, 3001)]
