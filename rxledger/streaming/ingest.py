@@ -53,7 +53,7 @@ def _overwrite_partitions(df: DataFrame, path: str) -> None:
 
 
 def ingest_batch(lines: DataFrame, claims_dir: str, quarantine_dir: str) -> None:
-    claims, quarantine = parse_extract_lines(numbered(lines))
+    claims, quarantine = parse_extract_lines(lines)
     _overwrite_partitions(claims, claims_dir)
     _overwrite_partitions(quarantine, quarantine_dir)
 
@@ -70,7 +70,7 @@ def start_extract_ingest(
     writer = (
         extract_file_stream(spark, landing_dir, files_per_batch)
         .writeStream.option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(lambda batch, _id: ingest_batch(batch, claims_dir, quarantine_dir))
+        .foreachBatch(lambda batch, _id: ingest_batch(numbered(batch), claims_dir, quarantine_dir))
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
