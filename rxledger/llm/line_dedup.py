@@ -3,18 +3,20 @@
 A text is cut into chunks of whole lines. Where a chunk begins depends on the
 hashes of the two lines around the cut only, so lines put in or taken out
 elsewhere move no other cut, and a passage that documents share is cut alike in
-all of them. Of each chunk of two or more lines that occurs again anywhere, the
-first occurrence stays. Hashes say which chunks may be repeated; only these are
-then compared byte by byte.
+all of them. A passage seldom begins and ends at a cut, so each line is also looked
+up together with the next one: these pairs overlap and reach both edges of a
+passage. Of each chunk of two or more lines, and of each pair, that occurs again
+anywhere, the first occurrence stays. Hashes say which may be repeated; only these
+are then compared byte by byte.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rxledger.llm import tables
-from rxledger.operators.sizing import broadcast_if_small
+from rxledger.operators.sizing import DEFAULT_BROADCAST_BYTES, broadcast_if_small, estimated_bytes
 
 #: One line in so many begins a chunk.
 LINES = 4
@@ -37,51 +39,101 @@ def _cuts(hashes: Column) -> Column:
     return F.filter(F.sequence(F.lit(0), F.size(hashes)), begins)
 
 
+def _blank(line: Column) -> Column:
+    return F.trim(F.translate(line, "\n\r\t", "")) == ""
+
+
+def _filled(hashes: Column) -> Column:
+    """The lines that aren't blank."""
+    return F.filter(F.sequence(F.lit(0), F.size(hashes) - 1), lambda i: F.get(hashes, i) != 0)
+
+
+def _spans(edges: Column, more: int) -> Column:
+    """From each edge to the next one, and ``more`` lines."""
+
+    def spans(e: Column) -> Column:
+        last = F.greatest(F.size(e) - 1, F.lit(0))
+        return F.transform(F.slice(e, F.lit(1), last), lambda x, i: F.struct(x.alias("start"), (F.get(e, i + 1) - x + more).alias("n")))
+
+    return F.transform(F.array(edges), spans)[0]
+
+
 def chunks(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``start``, ``n`` and ``hash`` of the chunks of two lines or more."""
-    hashed = docs.select("doc_id", F.transform(_lines(F.col("text")), lambda x: F.xxhash64(x)).alias("lines"))
-    cuts = F.transform(F.array("lines"), _cuts)[0]
-    spans = F.transform(F.array(cuts), lambda c: F.transform(F.slice(c, 1, F.size(c) - 1), lambda x, i: F.struct(x.alias("start"), (F.get(c, i + 1) - x).alias("n"))))[0]
-    rows = hashed.select("doc_id", "lines", F.explode(spans).alias("at")).where("at.n > 1")
+    """``doc_id``, ``start``, ``n`` and ``hash`` of the chunks of two lines or more, and
+    of the pairs: each line that isn't blank, up to and with the next such line."""
+    line = F.transform(_lines(F.col("text")), lambda x: F.when(_blank(x), F.lit(0).cast("long")).otherwise(F.xxhash64(x)))
+    hashed = docs.select("doc_id", line.alias("lines"))
+    cuts, filled = (F.transform(F.array("lines"), edges)[0] for edges in (_cuts, _filled))
+    both = F.concat(_spans(cuts, 0), _spans(filled, 1))
+    rows = hashed.select("doc_id", "lines", F.explode(both).alias("at")).where("at.n > 1")
     return rows.select("doc_id", "at.start", "at.n", F.xxhash64(F.slice("lines", F.col("at.start") + 1, F.col("at.n"))).alias("hash"))
 
 
+def _by_document(spans: DataFrame, name: str) -> DataFrame:
+    """``spans`` of each doc_id in text order, broadcast if they are small."""
+    found = tables.saved(spans.groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("start", "n"))).alias("spans")), name)
+    size = estimated_bytes(found.select(F.explode("spans").alias("at")).select("at.*"))
+    return F.broadcast(found) if size <= DEFAULT_BROADCAST_BYTES else found
+
+
+def _joined(spans: DataFrame) -> DataFrame:
+    """``spans`` with those that overlap or touch made one."""
+    inside = Window.partitionBy("doc_id").orderBy("start", "n")
+    end = F.col("start") + F.col("n")
+    reach = F.max(end).over(inside.rowsBetween(Window.unboundedPreceding, -1))
+    begins = F.when(reach.isNull() | (F.col("start") > reach), 1).otherwise(0)
+    runs = spans.withColumn("begins", begins).withColumn("run", F.sum("begins").over(inside)).groupBy("doc_id", "run")
+    return runs.agg(F.min("start").alias("start"), (F.max(end) - F.min("start")).alias("n"))
+
+
+def _outside(lines: Column, cut: Column) -> Column:
+    """The lines before, between and behind the spans of ``cut``."""
+
+    def gap(i: Column) -> Column:
+        before = F.get(cut, i - 1)
+        start = F.coalesce(before["start"] + before["n"], F.lit(0))
+        return F.slice(lines, start + 1, F.greatest(F.coalesce(F.get(cut, i)["start"], F.size(lines)) - start, F.lit(0)))
+
+    return F.flatten(F.transform(F.sequence(F.lit(0), F.size(cut)), gap))
+
+
 def without_repeated_chunks(docs: DataFrame) -> DataFrame:
-    """Remove chunks of lines that occurred before.
+    """Remove runs of two or more lines that occurred before.
 
     Args:
         docs: ``doc_id`` and ``text`` (null: empty); other columns are ignored. The
             first occurrence is that with the smallest doc_id, then the first line.
 
     Returns:
-        ``doc_id``, ``text`` without the repeated chunks, and ``removed_lines``, for
+        ``doc_id``, ``text`` without the repeated lines, and ``removed_lines``, for
         each row. Rows that repeat a doc_id are cut alike; rows without one stay as
         they are.
     """
     docs = docs.select("doc_id", "text")
     found = tables.saved(chunks(docs.where("doc_id is not null")), "chunks")
-    twice = found.groupBy("hash").agg(F.count("*").alias("times")).where("times > 1").select("hash")
-    maybe = found.join(twice, "hash").groupBy("doc_id").agg(F.collect_set(F.struct("start", "n")).alias("spans"))
-    maybe = broadcast_if_small(tables.saved(maybe.where("doc_id is not null"), "spans"))
-    text = _chunk(_lines(F.col("text")), F.col("at.start"), F.col("at.n"))
-    texts = docs.join(maybe, "doc_id").select("doc_id", "text", F.explode("spans").alias("at")).select("doc_id", "at", text.alias("chunk"))
-    texts = tables.saved(texts.where(F.trim(F.translate("chunk", "\n\r\t", "")) != ""), "texts")
-    first = texts.groupBy("chunk").agg(F.min(F.struct("doc_id", "at.start")).alias("first"), F.count("*").alias("times"))
-    again = texts.join(first.where("times > 1").drop("times"), "chunk").where(F.struct("doc_id", "at.start") != F.col("first"))
-    cut = broadcast_if_small(tables.saved(again.groupBy("doc_id").agg(F.collect_set("at").alias("cut")), "cut"))
-
-    def stays(_: Column, i: Column) -> Column:
-        return ~F.exists("cut", lambda c: (i >= c["start"]) & (i < c["start"] + c["n"]))
-
-    kept = F.array_join(F.filter(_lines(F.col("text")), stays), "\n")
-    removed = F.aggregate("cut", F.lit(0).cast("long"), lambda n, c: n + c["n"])
-    return docs.join(cut, "doc_id", "left").select(
+    place = F.xxhash64("doc_id", "start")
+    twice = found.groupBy("hash").agg(F.min(place).alias("a"), F.max(place).alias("b")).where("a != b").select("hash")
+    maybe = _by_document(found.join(broadcast_if_small(tables.saved(twice, "twice")), "hash"), "spans")
+
+    def texts_of(lines: Column) -> Column:
+        return F.transform("spans", lambda x: F.struct(x["start"].alias("start"), x["n"].alias("n"), _chunk(lines, x["start"], x["n"]).alias("chunk")))
+
+    texts = docs.join(maybe, "doc_id").select("doc_id", F.explode(F.transform(F.array(_lines(F.col("text"))), texts_of)[0]).alias("at"))
+    texts = tables.saved(texts.select("doc_id", "at.*").where(~_blank(F.col("chunk"))).withColumn("hash", F.xxhash64("chunk")), "texts")
+    first = texts.groupBy("chunk").agg(F.min(F.struct("doc_id", "start", "n", "hash")).alias("first")).select("first.*")
+    # in a line that is repeated at once, the next pair shares a line with the first: it stays too
+    first = first.select("doc_id", "hash", F.explode(F.array(F.col("start"), F.col("start") + F.col("n") - 1)).alias("start"))
+    again = texts.drop("chunk").join(first, ["doc_id", "start", "hash"], "left_anti")
+    cut = _by_document(_joined(again.select("doc_id", "start", "n").distinct()), "cut")
+    kept = F.transform(F.array(_lines(F.col("text"))), lambda x: F.struct(F.size(x).alias("all"), _outside(x, F.col("spans")).alias("lines")))[0]
+    rows = docs.join(cut, "doc_id", "left").select("doc_id", "text", F.when(F.col("spans").isNotNull(), kept).alias("kept"))
+    return rows.select(
         "doc_id",
-        F.when(F.col("cut").isNull(), F.coalesce("text", F.lit(""))).otherwise(kept).alias("text"),
-        F.coalesce(removed, F.lit(0)).alias("removed_lines"),
+        F.coalesce(F.array_join("kept.lines", "\n"), "text", F.lit("")).alias("text"),
+        F.coalesce(F.col("kept.all") - F.size("kept.lines"), F.lit(0)).cast("long").alias("removed_lines"),
     )
 
 
 def documents_without_repeated_chunks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The rows of ``documents`` without chunks of lines that occurred before."""
+    """The rows of ``documents`` without runs of lines that occurred before."""
     return without_repeated_chunks(tables.read(spark, tables_dir, "documents"))

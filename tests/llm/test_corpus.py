@@ -175,12 +175,29 @@ def test_repeated_lines_stay_once(spark):
     got = {r.doc_id: r for r in line_dedup.without_repeated_chunks(table(spark, docs)).collect()}
     assert got[0].text == docs[0] and [got[i].text for i in (9, 10, 11)] == ["", "a\nb", ""]
     for i in range(1, 5):
-        assert got[i].removed_lines >= 15
+        assert got[i].removed_lines == 30
         own = docs[i].split("\n")
         assert own[0] in got[i].text and own[-1] in got[i].text
         assert len(got[i].text.split("\n")) == len(own) - got[i].removed_lines
 
 
+def test_repeated_lines_go_up_to_the_edges_of_each_run(spark):
+    rng = random.Random(8)
+    line = lambda: " ".join(words(rng, 6))
+    runs = {n: [line() for _ in range(n)] for n in (1, 2, 3, 4, 6, 10)}
+    runs[5] = [line(), "", line(), "", "", "", line()]
+    docs, expected = {}, {}
+    for n, run in runs.items():
+        for copy in range(3):
+            before, after = [line(), line()], [line()]
+            docs[3 * n + copy] = "\n".join([*before, *run, *after])
+            expected[3 * n + copy] = "\n".join([*before, *(run if copy == 0 or n == 1 else []), *after])
+    docs |= {50: "x\nx\nx\nx", 51: "x\nx\nx", 52: "y\ny\ny"}
+    expected |= {50: "x\nx", 51: "", 52: "y\ny\ny"}
+    got = {r.doc_id: r.text for r in line_dedup.without_repeated_chunks(table(spark, docs)).collect()}
+    assert got == expected
+
+
 def test_quality_model_tells_unseen_junk_apart(spark):
     rng = random.Random(7)
     good = lambda: " ".join(words(rng, rng.randint(20, 90))).capitalize() + "."
