@@ -1,13 +1,9 @@
 """Documents that contain benchmark items.
 
-An item is looked for with windows of about its own size. Every window, and
-every item, has a SimHash of its words: 64 bits of which few differ if few words
-do. Windows start at minimisers (words whose hash is the smallest of eight
-neighbours), so a copy of an item inside a document has its window exactly where
-the item has it. The 64 bits are indexed in eight blocks: two fingerprints that
-differ in at most seven bits agree in one block at least, so no fingerprint
-within that radius is missed. What is found is then compared by its shingles,
-weighted by how few items share them.
+An item is looked for by its rarest shingles, as many of them as outweigh what a
+passage may lack: a passage that has none of these can't be similar enough, so none
+is missed, wherever words are changed or left out. What is found is then compared by
+all its shingles, weighted by how few items share them.
 """
 
 from __future__ import annotations
@@ -24,104 +20,51 @@ from pyspark.sql import functions as F
 
 from rxledger import runtime
 from rxledger.llm import tables
-from rxledger.llm.words import Words, mix, parts, runs
+from rxledger.llm.words import Words, parts, runs
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-RADIUS = 7
-NEIGHBOURS = 8
-#: Window sizes in words; an item takes the largest that fits. Longer items are
-#: found by their first 120 words and compared in full.
-SIZES = (8, 10, 12, 15, 18, 22, 27, 33, 40, 48, 58, 70, 85, 100, 120)
 #: Items held by a task at a time; more items take more passes over the documents.
 ITEMS_PER_PASS = 50_000
 
-_SPREAD = np.array([sum(((v >> i) & 1) << (8 * i) for i in range(8)) for v in range(256)], np.uint64)
-_EACH = np.uint64(0x0101010101010101)
-_TOP = np.uint64(0x8080808080808080)
-_GATHER = np.uint64(0x0102040810204080)
-
-
-class WindowHashes:
-    """SimHashes of any windows of a sequence of words. For each bit of the word
-    hashes a running count is kept, eight counts in one integer."""
-
-    def __init__(self, words: np.ndarray):
-        octets = mix(words).view(np.uint8).reshape(-1, 8) if len(words) else np.zeros((0, 8), np.uint8)
-        self.sums = np.zeros((8, len(words) + 1), np.uint64)
-        for i in range(8):
-            np.cumsum(_SPREAD[octets[:, i]], out=self.sums[i, 1:])
-
-    def at(self, start: np.ndarray, size: int) -> np.ndarray:
-        """One row of eight octets for each window: bits set in most of its words."""
-        out = np.empty((len(start), 8), np.uint8)
-        most = np.uint64(127 - size // 2) * _EACH
-        for i, sums in enumerate(self.sums):
-            set_ = ((sums[start + size] - sums[start] + most) & _TOP) >> np.uint64(7)
-            out[:, i] = (set_ * _GATHER) >> np.uint64(56)
-        return out
-
-
-def minimisers(words: np.ndarray) -> np.ndarray:
-    """Positions whose hash is the smallest of some NEIGHBOURS words in a row."""
-    if len(words) < NEIGHBOURS:
-        return np.zeros(0, np.int64)
-    low = words
-    for step in (1, 2, 4):
-        low = np.minimum(low[:-step], low[step:])
-    high = np.concatenate((np.zeros(7, np.uint64), low, np.zeros(7, np.uint64)))
-    for step in (1, 2, 4):
-        high = np.maximum(high[:-step], high[step:])
-    return np.flatnonzero(high == words)
-
 
 class Items:
-    """Benchmark items by window size, with a block index of their fingerprints."""
+    """Benchmark items, and an index of the shingles that they are looked for by."""
 
-    def __init__(self, ids: list, texts: list[str]):
+    def __init__(self, ids: list, texts: list[str], similarity: float):
         words = Words(pc.utf8_lower(pa.array(texts, pa.string())))
-        self.ids, self.length, self.shingles, self.offset = ids, [], [], []
-        by_size = defaultdict(list)
-        for i, (a, b) in enumerate(zip(words.first[:-1], words.first[1:], strict=True)):
-            own = words.hash[a:b]
-            self.length.append(len(own))
-            self.shingles.append(np.unique(runs(own, min(SHINGLE_WORDS, max(len(own), 1)))))
-            first = next(iter(minimisers(own).tolist()), 0)
-            fits = [s for s in SIZES if s <= len(own) - first]
-            # an item with too few words after its first minimiser is looked for at every word
-            size, first, everywhere = (fits[-1], first, False) if fits else (min(len(own), SIZES[-1]), 0, True)
-            self.offset.append(first)
-            if len(own):
-                by_size[size, everywhere].append((i, WindowHashes(own).at(np.array([first]), size)[0]))
+        self.ids, self.length = ids, np.diff(words.first).tolist()
+        spans = zip(words.first[:-1], self.length, strict=True)
+        every = [runs(words.hash[a : a + n], min(SHINGLE_WORDS, max(n, 1))) for a, n in spans]
+        self.shingles = [np.unique(x) for x in every]
         shared = Counter(h for s in self.shingles for h in s.tolist())
         self.weight = [np.array([1 / shared[h] for h in s.tolist()]) for s in self.shingles]
-        self.index = {}
-        for key, found in by_size.items():
-            item, bits = np.array([i for i, _ in found]), np.array([b for _, b in found])
-            order = np.argsort(bits, axis=0, kind="stable")
-            starts = [np.searchsorted(bits[order[:, g], g], np.arange(257)) for g in range(8)]
-            self.index[key] = item, bits, order, starts
-
-    def near(self, key: tuple[int, bool], windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(window, item) for all fingerprints within RADIUS."""
-        item, bits, order, starts = self.index[key]
-        own = np.ascontiguousarray(bits).view(np.uint64).ravel()
-        theirs = np.ascontiguousarray(windows).view(np.uint64).ravel()
-        found = []
-        for g in range(8):
-            low = starts[g][windows[:, g]]
-            n = starts[g][windows[:, g].astype(np.int64) + 1] - low
-            window = np.repeat(np.arange(len(windows)), n)
-            at = np.repeat(low - np.cumsum(n) + n, n) + np.arange(len(window))
-            which = order[at, g]
-            close = np.bitwise_count(own[which] ^ theirs[window]) <= RADIUS
-            found.append(np.column_stack((window[close], item[which[close]])))
-        both = np.unique(np.concatenate(found), axis=0)
-        return both[:, 0], both[:, 1]
-
-    def similarity(self, i: int, words: np.ndarray) -> float:
-        """Share of the item's shingles, by weight, among those of ``words``."""
-        there = np.isin(self.shingles[i], runs(words, min(SHINGLE_WORDS, self.length[i])))
+        seeds = defaultdict(list)
+        for i, (own, weight) in enumerate(zip(self.shingles, self.weight, strict=True)):
+            rarest = np.argsort(-weight, kind="stable")
+            enough = np.searchsorted(np.cumsum(weight[rarest]), (1 - similarity) * weight.sum() + 1e-9) + 1
+            offset = np.flatnonzero(np.isin(every[i], own[rarest[:enough]]))
+            if len(offset):
+                seeds[min(SHINGLE_WORDS, self.length[i])].append((every[i][offset], np.full(len(offset), i), offset))
+        self.seeds = {}
+        for size, found in seeds.items():
+            seed, item, offset = (np.concatenate(x) for x in zip(*found, strict=True))
+            order = np.argsort(seed, kind="stable")
+            self.seeds[size] = seed[order], item[order], offset[order]
+
+    def begins(self, size: int, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where shingles of an item stand, the item, and where it would begin."""
+        seed, item, offset = self.seeds[size]
+        low = np.searchsorted(seed, shingles)
+        hit = np.flatnonzero(seed[np.minimum(low, len(seed) - 1)] == shingles)
+        n = np.searchsorted(seed, shingles[hit], "right") - low[hit]
+        at = np.repeat(hit, n)
+        which = np.repeat(low[hit] - np.cumsum(n) + n, n) + np.arange(len(at))
+        return at, item[which], at - offset[which]
+
+    def similarity(self, i: int, shingles: np.ndarray) -> float:
+        """Share of the item's shingles, by weight, among ``shingles``."""
+        there = np.isin(self.shingles[i], shingles)
         return float(self.weight[i][there].sum() / self.weight[i].sum())
 
 
@@ -132,18 +75,16 @@ def _found(items, similarity: float):
             for part in parts(batch):
                 words = Words(pc.utf8_lower(part["text"]))
                 of_doc = np.repeat(np.arange(len(words)), np.diff(words.first))
-                hashes, anchors = WindowHashes(words.hash), minimisers(words.hash)
                 best: dict[tuple[int, int], float] = {}
-                for size, everywhere in known.index:
-                    start = np.arange(len(words.hash)) if everywhere else anchors
-                    start = start[start + size <= words.first[of_doc[start] + 1]]
-                    window, item = known.near((size, everywhere), hashes.at(start, size))
-                    for at, i in zip(start[window].tolist(), item.tolist(), strict=True):
-                        doc = int(of_doc[at])
-                        begin = at - known.offset[i]
-                        low = max(int(words.first[doc]), begin - SHINGLE_WORDS)
-                        high = min(int(words.first[doc + 1]), begin + known.length[i] + SHINGLE_WORDS)
-                        alike = known.similarity(i, words.hash[low:high])
+                for size in known.seeds:
+                    shingles = runs(words.hash, size)
+                    at, item, begin = known.begins(size, shingles)
+                    inside = at + size <= words.first[of_doc[at] + 1]
+                    places = np.unique(np.column_stack((of_doc[at], item, begin))[inside], axis=0)
+                    for doc, i, start in places.tolist():
+                        low = max(int(words.first[doc]), start - SHINGLE_WORDS)
+                        high = min(int(words.first[doc + 1]), start + known.length[i] + SHINGLE_WORDS)
+                        alike = known.similarity(i, shingles[low : high - size + 1])
                         if alike >= similarity and alike > best.get((doc, i), 0):
                             best[doc, i] = alike
                 yield pa.RecordBatch.from_arrays(
@@ -177,7 +118,7 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, similarity: float
     out = spark.createDataFrame([], schema)
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").where("text is not null")
     for rows in batched(items.distinct().toLocalIterator(), ITEMS_PER_PASS):
-        known = spark.sparkContext.broadcast(Items([r.item_id for r in rows], [r.text for r in rows]))
+        known = spark.sparkContext.broadcast(Items([r.item_id for r in rows], [r.text for r in rows], similarity))
         out = out.unionByName(docs.mapInArrow(_found(known, similarity), schema))
     return out
 

@@ -143,6 +143,27 @@ def test_benchmark_items_are_found_and_clean_documents_are_not(spark):
     assert decontamination.benchmark_passages(table(spark, docs), bench.limit(0)).count() == 0
 
 
+def test_benchmark_items_with_altered_or_missing_parts_are_found(spark):
+    rng = random.Random(9)
+    items, docs, expected = {}, {}, set()
+    cases = [(16, 2, 0), (16, 0, 2), (39, 5, 0), (59, 10, 0), (59, 0, 10), (700, 125, 0), (700, 0, 125), (59, 14, 0), (700, 150, 0)]
+    for i, (n, first, last) in enumerate(cases * 12):
+        items[i] = words(rng, n)
+        docs[i] = [*words(rng, 40), *items[i][first : n - last], *words(rng, 40)]
+        if first + last <= 0.2 * (n - 4):
+            expected.add((i, i))
+    for i in range(200, 240):
+        items[i] = words(rng, 59)
+        changed = list(items[i])
+        for at in rng.sample(range(59), 2):
+            changed[at] = "changed"
+        docs[i] = [*words(rng, 40), *changed, *words(rng, 40)]
+        expected.add((i, i))
+    bench = spark.createDataFrame([(i, " ".join(w)) for i, w in items.items()], "item_id long, text string")
+    found = decontamination.benchmark_passages(table(spark, {i: " ".join(w) for i, w in docs.items()}), bench).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == expected
+
+
 def test_repeated_passages_are_found_whole(spark):
     rng = random.Random(3)
     shared, short = words(rng, 80), words(rng, 45)
