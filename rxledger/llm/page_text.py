@@ -5,9 +5,9 @@ alike, while what is filled in varies. An element's *occurrence vector* holds ho
 often it occurs in each page of the site; elements with the same vector form an
 equivalence class. Classes that occur once in most pages are the template, and
 since elements are named by their path they nest. What is left between them are
-slots. Of these, the smallest part of the template that holds most of the text is
-the article, unless its elements say that it is something else (a menu, a footer,
-an advert, reader comments).
+slots. The smallest part of the template that holds all text that varies between
+pages is the article. Text whose elements say that it is something else (a menu, a
+footer, an advert, reader comments) doesn't count.
 
 A vector is never built: a sum over pages of page hash times count stands for it,
 so a site with any number of pages is one row for each element.
@@ -32,8 +32,6 @@ from rxledger.operators.sizing import broadcast_if_small
 
 #: Share of a site's pages that an element of the template is in.
 MOST_PAGES = 0.5
-#: Share of the text outside of menus and the like that the article's element holds.
-MOST_TEXT = 0.8
 
 _TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>", re.S)
 _NAMED = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
@@ -43,7 +41,7 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 #: Elements inside of a line of text.
 _INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 #: Elements and names that aren't part of an article.
-_ASIDE = frozenset("nav header footer aside form button menu dialog head".split())
+_ASIDE = frozenset("nav header footer aside button menu dialog head".split())
 _ASIDE_NAME = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|header|masthead|menu|"
     r"nav|navbar|navigation|newsletter|notices?|pagination|popup|promo|related|replies|search|share|sharing|sidebar|social|"
@@ -53,13 +51,32 @@ _ASIDE_NAME = re.compile(
 _ENDS_P = frozenset("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split())
 
 
+def _wrappers(found: list[tuple[str, tuple[int, ...], str]]) -> set[int]:
+    """Elements that are named like a side part but surround the page itself: they hold
+    most of its text, and its headline or all that isn't in other side parts."""
+    held: Counter = Counter()
+    headed = set()
+    for path, sides, text in found:
+        for side in sides:
+            held[side] += len(text)
+        if path.rpartition("/")[2].partition(".")[0] == "h1":
+            headed.update(sides)
+    half = sum(len(text) for *_, text in found) / 2
+    out: set[int] = set()
+    for side in sorted(s for s, n in held.items() if s and n > half):  # from the outside in
+        if side in headed or not any(out.issuperset(sides) for _, sides, _ in found):
+            out.add(side)
+    return out
+
+
 def blocks(page: str) -> tuple[list[tuple[str, bool, str]], Counter]:
     """(path, aside, text) of each block of text in page order, and how often each
     element path occurs. The path names the elements around a block; ``aside`` says
     that one of them isn't part of an article."""
     opened: Counter = Counter()
-    out: list[tuple[str, bool, str]] = []
-    stack: list[tuple[str, str, bool]] = [("", "", False)]
+    out: list[tuple[str, tuple[int, ...], str]] = []
+    # name, path, and the side parts around: 0, or a number if it may be a wrapper
+    stack: list[tuple[str, str, tuple[int, ...]]] = [("", "", ())]
     text: list[str] = []
     at = 0
 
@@ -89,12 +106,17 @@ def blocks(page: str) -> tuple[list[tuple[str, bool, str]], Counter]:
             if name in _ENDS_P and stack[-1][0] == "p" or name == "li" and stack[-1][0] == "li":
                 del stack[-1]
             names = " ".join(sorted({w for g in _NAMED.findall(m[3]) for x in g for w in x.split()}))
-            aside = stack[-1][2] or name in _ASIDE or bool(names and _ASIDE_NAME.search(names))
-            stack.append((name, f"{stack[-1][1]}/{name}" + f".{names}" * bool(names), aside))
+            sides = stack[-1][2]
+            if name in _ASIDE:
+                sides += (0,)
+            elif name == "form" or names and _ASIDE_NAME.search(names):
+                sides += (m.end(),)
+            stack.append((name, f"{stack[-1][1]}/{name}" + f".{names}" * bool(names), sides))
             opened[stack[-1][1]] += 1
     text.append(page[at:])
     end_block()
-    return out, opened
+    wrappers = _wrappers(out)
+    return [(path, not wrappers.issuperset(sides), joined) for path, sides, joined in out], opened
 
 
 def _above(path: str) -> Iterator[str]:
@@ -105,29 +127,32 @@ def _above(path: str) -> Iterator[str]:
 
 
 def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for each element path and batch and site: pages, the vector's stand-in, text."""
+    """A row for each element path and batch and site: pages, the vector's stand-in, and
+    the least and greatest hash of the text that stands in the element itself."""
     for batch in batches:
         for part in parts(batch, "html"):
             seen: dict[tuple[str, str], list[int]] = {}
             for site, page in zip(part["site"].to_pylist(), part["html"].fill_null("").to_pylist(), strict=True):
                 mark = crc32(page.encode())
                 found, times = blocks(page)
-                size: Counter = Counter()
+                own: dict[str, int] = {}
                 for path, aside, text in found:
-                    for p in () if aside else _above(path):
-                        size[p] += len(text)
-                for p, n in size.items():
-                    row = seen.setdefault((site, p), [0, 0, 0, 0])
-                    for i, v in enumerate((1, times[p] == 1, mark * times[p], n)):
+                    if not aside:
+                        own[path] = crc32(text.encode(), own.get(path, 0))
+                for p in {p for path in own for p in _above(path)}:
+                    row = seen.setdefault((site, p), [0, 0, 0, None, None, 0])
+                    for i, v in enumerate((1, times[p] == 1, mark * times[p])):
                         row[i] += v
+                    if p in own:
+                        row[3:] = min(own[p], row[3] or own[p]), max(own[p], row[4] or 0), row[5] + 1
             keys, values = list(seen), list(seen.values())
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array([k[0] for k in keys], pa.string()),
                     pa.array([k[1] for k in keys], pa.string()),
-                    *(pa.array([v[i] for v in values], pa.int64()) for i in range(4)),
+                    *(pa.array([v[i] for v in values], pa.int64()) for i in range(6)),
                 ],
-                ["site", "path", "pages", "once", "vector", "chars"],
+                ["site", "path", "pages", "once", "vector", "least", "greatest", "filled"],
             )
 
 
@@ -145,14 +170,18 @@ def _main_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def templates(pages: DataFrame) -> DataFrame:
     """``site`` and ``article``, the path of the element that holds the article.
     ``pages``: ``site`` and ``html``."""
-    schema = "site string, path string, pages long, once long, vector long, chars long"
+    schema = "site string, path string, pages long, once long, vector long, least long, greatest long, filled long"
     found = pages.mapInArrow(_occurrences, schema).groupBy("site", "path")
-    found = tables.saved(found.agg(*(F.sum(c).alias(c) for c in ("pages", "once", "vector", "chars"))), "elements")
-    whole = found.groupBy("site").agg(F.max("chars").alias("all_chars"), F.max("pages").alias("all_pages"))
-    # elements of one class occur together: the outermost stands for those inside it
-    classes = found.join(whole, "site").where(f"once >= {MOST_PAGES} * all_pages and chars >= {MOST_TEXT} * all_chars")
-    depth = F.size(F.split("path", "/"))
-    inner = classes.groupBy("site", "vector", "chars").agg(F.max(F.struct(depth, "path")).alias("inner"))
+    sums = (F.sum(c).alias(c) for c in ("pages", "once", "vector", "filled"))
+    found = tables.saved(found.agg(*sums, F.min("least").alias("least"), F.max("greatest").alias("greatest")), "elements")
+    # an element holds all text that varies if it holds the first and the last such path
+    inside, varies = F.concat("path", F.lit("/")), (F.col("filled") == 1) | (F.col("least") < F.col("greatest"))
+    text = F.when(varies, inside)
+    whole = found.groupBy("site").agg(F.min(text).alias("first"), F.max(text).alias("last"), F.max("pages").alias("all_pages"))
+    holds = F.col("first").startswith(inside) & F.col("last").startswith(inside)
+    around = found.join(whole, "site").where(f"once >= {MOST_PAGES} * all_pages").where(holds)
+    # elements of one class occur together: the innermost stands for those around it
+    inner = around.groupBy("site", "vector").agg(F.max(F.struct(F.length("path"), "path")).alias("inner"))
     return inner.groupBy("site").agg(F.max("inner").alias("inner")).select("site", F.col("inner.path").alias("article"))
 
 

@@ -109,6 +109,22 @@ def test_main_text_leaves_out_what_surrounds_an_article(spark):
     assert got == {i: f"Head {i} First bold & {i} line Second {i}" for i in range(8)} | {8: "", 9: "plain", 10: ""}
 
 
+def test_main_text_has_headline_and_lead_and_looks_into_wrappers(spark):
+    body = "<h1>Head {0}</h1><p class=lead>Lead {0}</p><div class=content><p>" + "Long text {0} " * 20 + "</p></div>"
+    pages = {
+        "lead": f"<body><p>Same on all pages</p><article>{body}</article></body>",
+        "one": "<body><article><h1>Head {0}</h1><p>" + "Long text {0} " * 20 + "</p></article></body>",
+        "class": f"<body class='has-sidebar with-header'><nav>Menu</nav><article>{body}</article><div class=comments><p>Reader</p></div></body>",
+        "form": "<body><form id=all><div class=menu>Menu</div><div><p>" + "Long text {0} " * 20 + "</p></div></form></body>",
+    }
+    rows = [(f"{k}{i}", f"http://{k}.example/{i}", page.format(i)) for k, page in pages.items() for i in range(4)]
+    got = {r.page_id: r.text for r in page_text.main_text(spark.createDataFrame(rows, "page_id string, url string, html string")).collect()}
+    for i in range(4):
+        text = " ".join([f"Long text {i}"] * 20)
+        whole = f"Head {i} Lead {i} {text}"
+        assert [got[f"{k}{i}"] for k in pages] == [whole, f"Head {i} {text}", whole, text]
+
+
 def test_no_source_is_a_block_ahead_or_behind():
     shares = {"a": 7, "b": 5, "c": 1, "d": 1}
     order, taken = mixing.period(shares), Counter()
