@@ -4,7 +4,7 @@ Identifiers with a known format (e-mail and IP addresses, card and phone
 numbers) are found by rules. They are the seeds of a search for others: the
 words around a seed are a pattern, and a pattern that keeps company with one kind
 of identifier says what else stands in it. Patterns and the strings that they
-surround form a graph; scores go back and forth between the two a few times.
+surround form a graph; scores go back and forth between the two until they settle.
 Strings in patterns that many different seeds support are then reported as well.
 """
 
@@ -24,8 +24,8 @@ from rxledger.llm.words import parts
 
 KINDS = ("email", "ip", "card", "phone")
 
-#: Rounds of scoring, different seeds that a pattern needs, and its least score.
-ROUNDS, SEEDS, CONFIDENCE = 3, 5, 0.9
+#: Different seeds that a pattern needs, its least score, and the change of a score that counts.
+SEEDS, CONFIDENCE, CHANGE = 5, 0.9, 0.001
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -34,6 +34,8 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 #: What may be an identifier: a run without white space that has a digit or an @.
 _MAYBE = re.compile(r"(?<!\S)[^\s0-9@]*[0-9@]\S*")
+#: A group of a number that is written in several, like 030 123 4567 or DE89 3704 0044.
+_GROUP = re.compile(r"(?:[A-Z]{2})?[0-9][0-9/.-]*")
 _DIGIT = re.compile("[0-9]")
 _EDGES = ".,;:!?\"'()[]{}<>"
 
@@ -84,19 +86,36 @@ def _contexts(text: str, start: int, end: int) -> list[str]:
     return [f"< {' '.join(before[-2:])}", f"{before[-1]} <> {after[0] if after else ''}"]
 
 
-def _others(text: str, known: list[tuple[int, int, int]]) -> Iterator[tuple[int, int]]:
-    """Strings of six characters or more, with four digits or an @, outside of the known."""
+def _strings(text: str, known: list[tuple[int, int, int]]) -> Iterator[tuple[int, int]]:
+    """Strings outside of the known that have a digit or an @; neighbouring groups of
+    digits are one string."""
     taken = iter([*known, (len(text) + 1, 0, 0)])
     a, _, b = next(taken)
+    first = last = 0
+    grouped = False
     for m in _MAYBE.finditer(text):
         value = m[0].strip(_EDGES)
         start = m.start() + m[0].find(value)
         end = start + len(value)
         while b <= start and a <= len(text):
             a, _, b = next(taken)
-        if a < end and b > start or len(value) < 6:
+        if a < end and b > start:
             continue
-        if "@" in value or len(_DIGIT.findall(value)) >= 4:
+        group = bool(_GROUP.fullmatch(value))
+        if not (grouped and group and value[0].isdigit() and text[last:start] in (" ", ") ", " (")):
+            yield first, last
+            first = start
+        elif text[last] == ")" and text[max(0, first - 1)] == "(":
+            first -= 1
+        last, grouped = end, group
+    yield first, last
+
+
+def _others(text: str, known: list[tuple[int, int, int]]) -> Iterator[tuple[int, int]]:
+    """Strings of six characters or more, with four digits or an @, outside of the known."""
+    for start, end in _strings(text, known):
+        value = text[start:end]
+        if len(value) >= 6 and ("@" in value or len(_DIGIT.findall(value)) >= 4):
             yield start, end
 
 
@@ -127,20 +146,24 @@ def trusted_patterns(seen: DataFrame) -> DataFrame:
     """(pattern, kind) of the patterns that may introduce new identifiers.
 
     ``seen``: ``pattern``, ``value`` and ``kind`` (null: not known). The score of a
-    pattern for a kind is the mean score of its values, that of an unknown value
-    the mean score of its patterns; known values keep 1 for their kind.
+    pattern for a kind is at first the share of that kind among its known values, then
+    the mean score of all its values; that of an unknown value is the mean score of its
+    patterns. Known values keep 1 for their kind, so the scores settle.
     """
     edges = tables.saved(seen.select("pattern", "value", "kind").distinct(), "edges")
     seeds = edges.where("kind is not null")
     support = seeds.groupBy("pattern", "kind").agg(F.count("*").alias("seeds")).where(f"seeds >= {SEEDS}")
     support = tables.saved(support, "support")
     links = tables.saved(edges.join(support.select("pattern", F.col("kind").alias("of")), "pattern"), "supported")
-    score = F.when(F.col("kind").isNull(), F.coalesce("guess", F.lit(0.5))).otherwise((F.col("kind") == F.col("of")).cast("double"))
-    guess = links.select("value", "of", F.lit(0.5).alias("guess")).distinct()
-    for _ in range(ROUNDS):
-        patterns = links.join(guess, ["value", "of"], "left").groupBy("pattern", "of").agg(F.avg(score).alias("score"))
-        patterns = tables.saved(patterns, "patterns")
-        guess = links.join(patterns, ["pattern", "of"]).groupBy("value", "of").agg(F.avg("score").alias("guess"))
+    fixed = (F.col("kind") == F.col("of")).cast("double")
+    patterns = tables.saved(links.groupBy("pattern", "of").agg(F.avg(fixed).alias("score")), "patterns")
+    change = 1.0
+    while change > CHANGE:
+        guess = links.where("kind is null").join(patterns, ["pattern", "of"]).groupBy("value", "of").agg(F.avg("score").alias("guess"))
+        scored = links.join(guess, ["value", "of"], "left").groupBy("pattern", "of").agg(F.avg(F.coalesce(fixed, "guess")).alias("next"))
+        both = tables.saved(patterns.join(scored, ["pattern", "of"]), "patterns")
+        change = both.agg(F.max(F.abs(F.col("next") - F.col("score")))).first()[0] or 0.0
+        patterns = both.select("pattern", "of", F.col("next").alias("score"))
     return patterns.where(f"score >= {CONFIDENCE}").select("pattern", F.col("of").alias("kind"))
 
 

@@ -260,3 +260,12 @@ def test_identifiers_by_format_and_by_context(spark):
     assert got[31].spans == "" and got[32].spans == ""
     assert got[33].spans == "phone:2:18,ip:20:30,card:42:61,email:81:86"
     assert got[33].base_sha256 == hashlib.sha256(got[33].spans.encode()).hexdigest()
+
+
+def test_unseen_identifiers_may_outnumber_the_known_and_stand_in_groups(spark):
+    # invented numbers
+    texts = {i: f"please call me +44 20 7946 09{i:02} today" for i in range(5)}
+    new = {10 + i: f"030 {100 + i} 45{i:02}" for i in range(20)} | {40: "DE89 3704 0044 0532 0130 00", 41: "(030) 555 1234", 42: "03055512"}
+    texts |= {i: f"please call me {n} today" for i, n in new.items()}
+    got = {r.doc_id: r.spans for r in personal_data.personal_data(table(spark, texts)).collect()}
+    assert {i: got[i] for i in new} == {i: f"phone:15:{15 + len(n)}" for i, n in new.items()}
