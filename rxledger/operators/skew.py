@@ -47,16 +47,19 @@ def salted_join(
     salts: int = 32,
     how: str = "inner",
     partitions: int | None = None,
+    count_in: DataFrame | None = None,
 ) -> DataFrame:
     """``large.join(small, key, how)`` with the hot keys of ``large`` salted.
 
     ``spread_by`` are columns of ``large`` whose hash spreads a hot key's rows
     over the salts. ``how`` is an inner or left-outer join of ``large`` to
-    ``small`` (both keep every row of ``large`` once per match)."""
+    ``small`` (both keep every row of ``large`` once per match). ``count_in`` are
+    rows to find the hot keys in, if ``large`` is costly to compute and they
+    have its keys in about the same shares."""
     if how not in ("inner", "left"):
         raise ValueError("salted_join supports inner and left joins")
     n = partitions or _shuffle_partitions(large)
-    hot = hot_keys(large, key, n)
+    hot = hot_keys(large if count_in is None else count_in, key, n)
     if not hot:
         return large.join(small, key, how)
     is_hot: Column = F.col(key).isin(hot)

@@ -19,7 +19,7 @@ from rxledger.schemas import PATIENT
 DRUG = ["card_id", "generic_name"]
 
 
-def _drug_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
+def drug_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Prepared claims with a fill date, once per distinct generic name of
     their product (two dictionary keys naming one drug do not double a fill)."""
     prepared = inputs.prepared_claims(spark, tables_dir).where(F.col("fill_date").isNotNull())
@@ -30,7 +30,7 @@ def _drug_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
 def coverage_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Continuous coverage episodes per card id and generic drug: fills whose
     covered days overlap or touch are merged."""
-    daily = coverage.daily_fills(_drug_claims(spark, tables_dir), DRUG)
+    daily = coverage.daily_fills(drug_claims(spark, tables_dir), DRUG)
     return coverage.episodes(daily, DRUG).select(
         *DRUG, "episode_start", "episode_end", "fills", "days_supply"
     )
@@ -39,7 +39,7 @@ def coverage_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def refill_gaps(spark: SparkSession, tables_dir: str, min_gap: int = 30) -> DataFrame:
     """Late refills: consecutive fill dates of a card id and drug with more than
     ``min_gap`` days between running out and the next fill."""
-    daily = coverage.daily_fills(_drug_claims(spark, tables_dir), DRUG)
+    daily = coverage.daily_fills(drug_claims(spark, tables_dir), DRUG)
     return coverage.refill_gaps(daily, DRUG, min_gap)
 
 
@@ -122,7 +122,7 @@ def days_supply_distribution(
 
 
 # Reference SQL (DuckDB) stating the result of each report above.
-_DRUG_CLAIMS = f"""{sql.PREPARED_CTE},
+DRUG_CLAIMS_CTE = f"""{sql.PREPARED_CTE},
 {sql.LOOKUP_CTE},
 drug_claims AS (
     SELECT p.card_id, n.generic_name, p.claim_number, p.ndc_11, p.fill_date, p.days_supply
@@ -130,7 +130,7 @@ drug_claims AS (
     WHERE p.fill_date IS NOT NULL
 )"""
 
-COVERAGE_EPISODES_SQL = f"""WITH {_DRUG_CLAIMS},
+COVERAGE_EPISODES_SQL = f"""WITH {DRUG_CLAIMS_CTE},
 ordered AS (
     SELECT *, CAST(fill_date + CAST(days_supply AS INTEGER) - 1 AS DATE) AS last_day,
            max(CAST(fill_date + CAST(days_supply AS INTEGER) - 1 AS DATE)) OVER (
@@ -148,7 +148,7 @@ SELECT card_id, generic_name, min(fill_date) AS episode_start, max(last_day) AS
        count(*) AS fills, CAST(sum(days_supply) AS BIGINT) AS days_supply
 FROM numbered GROUP BY card_id, generic_name, episode"""
 
-REFILL_GAPS_SQL = f"""WITH {_DRUG_CLAIMS},
+REFILL_GAPS_SQL = f"""WITH {DRUG_CLAIMS_CTE},
 dates AS (
     SELECT card_id, generic_name, fill_date, max(fill_date + CAST(days_supply AS INTEGER)) AS reach
     FROM drug_claims GROUP BY ALL

@@ -80,7 +80,7 @@ def from_files(spark: SparkSession, claims: str, enrollment: str, dictionary: st
     """Claims extracts and the enrollment file as CSV, the dictionary as JSON
     files; each a file, a folder or a glob."""
     return RawInputs(
-        csv_files.read_claims_csv(spark, claims),
+        csv_files.read_extract_files(spark, claims),
         csv_files.read_enrollment_csv(spark, enrollment),
         drug_lookup.read_drug_lookup_json(spark, dictionary),
     )

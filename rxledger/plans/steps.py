@@ -76,7 +76,9 @@ def enrolled_member_claims(
     rows are salted over several tasks (see ``operators.skew``)."""
     spans = enrolled_as_of(spark, tables_dir, as_of).select(*PATIENT)
     claims = inputs.period_claims(spark, tables_dir, start, end)
-    joined = salted_join(claims, spans, "card_id", spread_by=["claim_number", "fill_date", "ndc_11"])
+    joined = salted_join(
+        claims, spans, "card_id", spread_by=["claim_number", "fill_date", "ndc_11"], count_in=tables.claim_rows(spark, tables_dir)
+    )
     return joined.select(
         *PATIENT, "claim_number", "fill_date", "ndc_11", "claim_status", "days_supply", "allowed_amount", "ndc_9"
     )

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rxledger import schemas
 
 CLAIM_ROWS = "rx_claim_rows"
+THERAPY_ROWS = "refill_claim_rows"
 MEMBER_SPANS = "member_spans"
 LOOKUP_FILES = "ndc_lookup_files"
 EXTRACT_TEXT = "claim_extract_text"
@@ -28,6 +29,11 @@ def claim_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(schemas.CLAIMS_SCHEMA).parquet(table_path(tables_dir, CLAIM_ROWS))
 
 
+def therapy_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Claim transaction lines of long-term therapies, in the layout of ``claim_rows``."""
+    return spark.read.schema(schemas.CLAIMS_SCHEMA).parquet(table_path(tables_dir, THERAPY_ROWS))
+
+
 def member_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Enrollment spans as delivered: one row per coverage span, ids not normalised."""
     return spark.read.schema(schemas.ENROLLMENT_SCHEMA).parquet(table_path(tables_dir, MEMBER_SPANS))

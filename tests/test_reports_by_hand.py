@@ -12,7 +12,8 @@ from decimal import Decimal
 import pytest
 
 from rxledger import schemas
-from rxledger.plans import adherence, comparison, enrollment_checks, over_time, quality
+from rxledger.models import outlook
+from rxledger.plans import adherence, claim_review, comparison, core, costs, enrollment_checks, over_time, quality, steps, summary, therapies
 from tests.compare import assert_same_rows, spark_rows
 
 D = dt.date
@@ -44,10 +45,11 @@ SPANS = [
 DICTIONARY = {
     "111111111": {"id": "111111111", "genericName": "alpha"},
     "222222222": {"id": "222222222", "genericName": "beta"},
+    "333333333": {"id": "333333333", "genericName": "alpha"},
 }
 
 
-def write_tables(spark, claims):
+def write_tables(spark, claims, spans=SPANS):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     names = ("uploadDate", "card_id", "claim_number", "fill_date", "ndc_11", "claim_status", "days_supply", "allowed_amount", "pharmacy_npi")
     rows = []
@@ -57,7 +59,8 @@ def write_tables(spark, claims):
         rows.append(tuple(values.get(n) for n, _ in schemas.CLAIM_COLUMNS))
     tables = {
         "rx_claim_rows": (rows, schemas.CLAIMS_SCHEMA),
-        "member_spans": (SPANS, schemas.ENROLLMENT_SCHEMA),
+        "refill_claim_rows": (rows, schemas.CLAIMS_SCHEMA),
+        "member_spans": (spans, schemas.ENROLLMENT_SCHEMA),
         "ndc_lookup_files": ([("ndc9_lookup_001.json", json.dumps(DICTIONARY))], schemas.LOOKUP_FILES_SCHEMA),
     }
     for name, (content, schema) in tables.items():
@@ -75,6 +78,7 @@ def _claim(number):
 
 
 JAN, FEB, APR = D(2020, 1, 1), D(2020, 2, 1), D(2020, 4, 1)
+DOCUMENT = '{"first_name":"Ana","last_name":"Reed","med_summary":{"alpha":{"allowed_amount":70.0000,"days_supply":70}}}'
 AS_OF_001 = [D(2019, 10, 1), JAN, APR, D(2020, 7, 1), D(2020, 10, 1)]
 
 EXPECTED = {
@@ -125,6 +129,31 @@ EXPECTED = {
         (FEB, 2, 0, 0, Decimal(0), 0.0),  # 003 starts on the first and isn't enrolled yet
         (APR, 3, 1, 30, Decimal(30), 10.0),
     ],
+    core.enrolled_patient_count: [(2, 2)],
+    core.raw_claim_count: [(10,)],
+    core.prepared_claim_count: [(5,)],
+    summary.top_patient_drug_amount: [("001", "Ana", "Reed", "alpha", Decimal(70))],
+    summary.patient_generic_count: [("001", "Ana", "Reed", 1)],
+    steps.patient_drug_lists: [("001", "Ana", "Reed", ("alpha",), ((Decimal(70), 70),))],
+    steps.medication_map: [("001", "Ana", "Reed", (("alpha", (Decimal(70), 70)),))],
+    steps.patient_file_names: [("001", "patient_ID001.json")],
+    steps.patient_json_documents: [("001", DOCUMENT)],
+    steps.patient_json_files: [("patient_ID001.json", len(DOCUMENT))],
+    therapies.therapy_persistence_curve: [("alpha", 40, 1, 1, 0.0), ("beta", 15, 1, 1, 0.0)],
+    therapies.concurrent_medications: [("001", "Ana", "Reed", 1, JAN, 0)],
+    claim_review.claims_outside_coverage: [],
+    claim_review.summary_claim_trace: [
+        (*_claim("c1"), "counted", 1, 30, Decimal(30)),
+        (*_claim("c2"), "counted", 1, 10, Decimal(10)),
+        (*_claim("c3"), "counted", 1, 30, Decimal(30)),
+        (*_claim("c4"), "no_supply", 0, 0, Decimal(0)),
+        (*_claim("c5"), "not_enrolled", 0, 15, Decimal(6)),
+        (*_claim("c6"), "no_supply", 0, -7, Decimal(-1)),
+        (*_claim("c7"), "unmatched", 0, 5, Decimal(5)),
+        (*_claim("c8"), "denied", 0, None, None),
+    ],
+    costs.drug_cost_trend: [("alpha", 70, Decimal(70), 0, Decimal(0), -70.0, 0.0), ("beta", 15, Decimal(6), 0, Decimal(0), -6.0, 0.0)],
+    costs.generic_substitution_savings: [],
     over_time.unmatched_code_first_seen: [("999999999", U2, U2, 1, 5, Decimal(5))],
     over_time.patient_summary_as_of_sweep: [
         *[(d, "001", "Ana", "Reed", "alpha", Decimal(70), 70) for d in AS_OF_001],
@@ -144,3 +173,128 @@ def test_amount_outliers_exceed_ten_times_the_lower_median(spark):
     tables = write_tables(spark, [(U1, "001", n, JAN, ALPHA, "PAID", 10, amount, "P1") for n, amount in units.items()])
     found = comparison.amount_outlier_claims(spark, tables).collect()
     assert [(r["claim_number"], r["unit_amount"], r["median_unit"]) for r in found] == [("c", 20.1, 2.0)]
+
+
+def paid(card, number, day, days, amount="1", code=ALPHA, uploaded=U1):
+    return uploaded, card, number, day, code, "PAID", days, amount, "P1"
+
+
+def test_persistence_allows_for_therapies_that_go_on(spark):
+    tables = write_tables(
+        spark,
+        [
+            paid("1", "a", JAN, 10),  # stops after 10 days
+            paid("2", "b", JAN, 20),  # stops after 20 days
+            paid("3", "c", D(2020, 3, 1), 30),
+            paid("3", "d", D(2020, 3, 10), 5),  # the last fill date: seen for 9 days
+            paid("4", "e", JAN, 60),  # ran out on March 1, less than 30 days before: open after 60 days
+        ],
+    )
+    got = [tuple(r) for r in therapies.therapy_persistence_curve(spark, tables).orderBy("day").collect()]
+    assert got == [("alpha", 10, 3, 1, pytest.approx(2 / 3)), ("alpha", 20, 2, 1, pytest.approx(1 / 3))]
+
+
+def test_medications_at_the_same_time(spark):
+    spans = [(JAN, "001", D(2020, 12, 31), D(2019, 6, 1), "Ana", "F", "Reed")] * 2
+    claims = [
+        paid("001", "a", D(2019, 12, 30), 99),  # before the period
+        paid("001", "b", D(2020, 2, 1), 10),
+        paid("001", "c", D(2020, 2, 5), 10, code="33333333301"),  # alpha again
+        paid("001", "d", D(2020, 2, 14), 3, code=BETA),
+        paid("001", "e", D(2020, 6, 30), 90, code=BETA),
+    ]
+    got = therapies.concurrent_medications(spark, write_tables(spark, claims, spans), many=2).collect()
+    assert [tuple(r) for r in got] == [("001", "Ana", "Reed", 2, D(2020, 2, 14), 1)]
+
+
+def test_what_follows_a_denied_claim(spark):
+    denied = [(U1, card, f"x{card}", D(2020, 1, 10), ALPHA, "Denied", 30, "1", "P1") for card in "12345"]
+    later = [
+        paid("1", "a", D(2020, 1, 12), 30, code="33333333301"),
+        paid("1", "b", D(2020, 1, 14), 30),
+        paid("2", "c", D(2020, 1, 24), 30, code="33333333301"),
+        paid("3", "d", D(2020, 1, 25), 30),  # a day late
+        paid("4", "e", D(2020, 1, 11), 30),
+        (U2, "4", "e", D(2020, 1, 11), ALPHA, "REVERSAL", -30, "-1", "P1"),
+        paid("5", "x5", D(2020, 1, 10), 30),  # the same claim, paid after all
+    ]
+    got = therapies.denied_claim_followups(spark, write_tables(spark, denied * 2 + later)).orderBy("card_id").collect()
+    assert [(r.card_id, r.outcome, r.days_waited) for r in got] == [("1", "same_product", 4), ("2", "same_drug", 14), ("3", "not_filled", None), ("4", "not_filled", None)]
+
+
+def test_completion_estimates_use_what_was_known(spark):
+    up = {1: D(2020, 1, 20), 2: D(2020, 2, 20), 3: D(2020, 3, 20)}
+    rows = [(1, 1, "100"), (1, 2, "50"), (2, 2, "200"), (2, 3, "20"), (3, 3, "10")]
+    claims = [paid("1", f"c{i}", D(2020, filled, 5), 1, amount, uploaded=up[seen]) for i, (filled, seen, amount) in enumerate(rows)]
+    got = costs.spend_completion_estimates(spark, write_tables(spark, claims)).orderBy("valuation_month", "fill_month").collect()
+    assert [(r[0].month, r[1].month, int(r[2]), r[3], int(r[4])) for r in got] == [
+        (1, 1, 100, 100.0, 150),
+        (2, 1, 150, 150.0, 150),
+        (2, 2, 200, 300.0, 220),
+        (3, 1, 150, 150.0, 150),
+        (3, 2, 220, 220.0, 220),
+        (3, 3, 10, pytest.approx(10 * 370 / 300), 10),
+    ]
+    early = [c for c in claims if c[0] <= up[2]]
+    before = costs.spend_completion_estimates(spark, write_tables(spark, early)).where("month(valuation_month) = 2").collect()
+    assert sorted(r[3] for r in before) == [150.0, 300.0]
+
+
+def test_cost_changes_by_use_and_by_price(spark):
+    claims = [paid("1", "a", FEB, 10, "20"), paid("1", "b", D(2020, 8, 1), 30, "90"), paid("1", "c", FEB, 10, "7", code=BETA)]
+    got = {r.generic_name: (r.volume_effect, r.price_effect) for r in costs.drug_cost_trend(spark, write_tables(spark, claims)).collect()}
+    assert got == {"alpha": (40.0, 30.0), "beta": (-7.0, 0.0)}
+
+
+def test_claims_without_cover(spark):
+    claims = [
+        paid("003", "a", FEB, 1),  # the day on which cover starts isn't covered
+        paid("004", "b", FEB, 1),
+        paid("005", "c", FEB, 1),
+        paid("006", "d", D(2020, 1, 10), 1),
+        paid("006", "e", D(2019, 12, 31), 1),
+        paid("009", "f", FEB, 1),
+    ]
+    got = claim_review.claims_outside_coverage(spark, write_tables(spark, claims)).collect()
+    assert {(r.claim_number, r.reason, r.days_off) for r in got} == {
+        ("a", "not_covered", 1),
+        ("b", "open_span", None),
+        ("c", "not_covered", None),
+        ("d", "not_covered", 10),
+        ("f", "unknown_card", None),
+    }
+
+
+def test_top_amounts_tie_and_namesakes_stay_apart(spark):
+    spans = [(JAN, card, D(2020, 12, 31), D(2019, 6, 1), "Ana", "F", "Reed") for card in ("ID1", "2")]
+    claims = [paid("1", "a", FEB, 5, "9"), paid("2", "b", FEB, 5, "9"), paid("2", "c", FEB, 5, "4", code=BETA)]
+    tables = write_tables(spark, claims, spans)
+    top = summary.top_patient_drug_amount(spark, tables).collect()
+    assert {(r.card_id, r.generic_name, int(r.allowed_amount)) for r in top} == {("1", "alpha", 9), ("2", "alpha", 9)}
+    assert {(r.card_id, r.generic_names) for r in summary.patient_generic_count(spark, tables).collect()} == {("1", 1), ("2", 2)}
+
+
+def test_export_names_nobody(spark, small_tables):
+    export = claim_review.deidentified_claims_export
+    first, again, other = ([tuple(r) for r in export(spark, small_tables, s).orderBy("ndc_9", "fill_day").collect()] for s in ("one", "one", "two"))
+    assert first == again and [r[1:] for r in first] == [r[1:] for r in other]
+    assert not {r[0] for r in first} & {r[0] for r in other}
+    assert [(r[1], r[2], r[3]) for r in first] == [(0, "111111111", 30), (30, "111111111", 10), (91, "111111111", 30), (0, "222222222", 15), (0, "999999999", 5)]
+    assert len({r[0] for r in first}) == 3 and len({r[0] for r in first[:3]}) == 1
+    plan = export(spark, small_tables, "a-secret-made-up-for-the-test")._jdf.queryExecution().toString()
+    assert "a-secret" not in plan
+
+
+def test_predictions_ignore_what_came_later(spark):
+    day = lambda month, d: D(2020, month, d)
+    early = [paid(str(c), f"{c}-{m}", day(m, 1 + c), 30, str(10 * c), uploaded=day(m, 20)) for c in range(1, 9) for m in range(1, 7)]
+    late = [paid(str(c), f"{c}-7", day(7, 1 + c), 30, "50", uploaded=day(7, 20)) for c in range(1, 9)]
+    spans = [(JAN, str(c), D(2020, 12, 31), D(2019, 6, 1), "Ana", "F", "Reed") for c in range(1, 12)]
+    with_late, without = (write_tables(spark, claims, spans) for claims in (early + late, early))
+    for model, key in ((outlook.patient_spend_prediction, 1), (outlook.next_refill_prediction, 2)):
+        a, b = ({tuple(r)[:key]: tuple(r)[key:] for r in model(spark, t).collect()} for t in (with_late, without))
+        assert a.keys() == b.keys() and len(a) == (11 if key == 1 else 8)
+        assert all(a[k][0] == pytest.approx(b[k][0]) if key == 1 else a[k][0] == b[k][0] >= day(7, 1) for k in a)
+    assert {r.actual_fill_date for r in outlook.next_refill_prediction(spark, with_late).collect()} == {day(7, 1 + c) for c in range(1, 9)}
+    assert outlook.patient_spend_prediction(spark, write_tables(spark, [], spans)).count() == 11
+    assert outlook.next_refill_prediction(spark, write_tables(spark, [], spans)).count() == 0
