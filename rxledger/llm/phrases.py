@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rxledger import runtime
-from rxledger.llm import tables
+from rxledger.llm import slots, tables
 from rxledger.llm.words import Words, mix, parts, runs
 from rxledger.operators.sizing import broadcast_if_small
 
@@ -31,11 +31,8 @@ LONGEST = 5
 LEAST = 100
 #: Phrases listed for each language.
 LISTED = 2_000
-#: Slots of a page of pair counts; their number follows the corpus, a slot for about
-#: SLOT_BYTES of text, up to MOST_PAGES (a bit for each slot goes to every task).
-PAGE_BITS, SLOT_BYTES, MOST_PAGES = 20, 24, 1 << 10
-#: Text bytes whose pairs are counted together before they leave a task.
-BLOCK_BYTES = 32 << 20
+#: Neighbouring words are counted in a slot for about so many bytes of text.
+SLOT_BYTES = 24
 
 # letters as lower case, what ends a piece of text as a line feed
 _PLAIN = np.arange(256, dtype=np.uint8)
@@ -69,56 +66,22 @@ class Pieces:
         return pa.LargeStringArray.from_buffers(len(length), pa.py_buffer(offsets), pa.py_buffer(words.data[at])).dictionary_encode()
 
 
-def _pairs(bits: int):
-    """Slots of neighbouring words with their counts, in pages."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slots, size = [], 0
-        for batch in batches:
-            for part in parts(batch):
-                pieces = Pieces(part)
-                slots.append((pieces.pair[pieces.joined] >> np.uint64(64 - bits)).astype(np.uint32))
-                size += len(pieces.words.data)
-                if size >= BLOCK_BYTES:
-                    yield _pages(slots)
-                    slots, size = [], 0
-        if slots:
-            yield _pages(slots)
-
-    return run
-
-
-def _pages(slots: list[np.ndarray]) -> pa.RecordBatch:
-    slot, times = np.unique(np.concatenate(slots), return_counts=True)
-    page, first = np.unique(slot >> PAGE_BITS, return_index=True)
-    own = np.split(slot & ((1 << PAGE_BITS) - 1), first[1:]), np.split(times.astype(np.uint32), first[1:])
-    rows = (pa.array([x.astype(np.uint32).tobytes() for x in column[: len(page)]], pa.binary()) for column in own)
-    return pa.RecordBatch.from_arrays([pa.array(page, pa.int32()), *rows], ["page", "slots", "times"])
-
-
-def _frequent(least: int):
-    """The slots of a page that reach ``least``, as bits."""
-
-    def run(page: pa.Table) -> pa.Table:
-        total = np.zeros(1 << PAGE_BITS)
-        for slots, times in zip(page["slots"], page["times"], strict=True):
-            total[np.frombuffer(slots.as_buffer(), np.uint32)] += np.frombuffer(times.as_buffer(), np.uint32)
-        return pa.table({"page": page["page"][:1], "bits": [np.packbits(total >= least).tobytes()]})
-
-    return run
+def _pairs(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+    """Hashes of neighbouring words."""
+    for part in parts(batch):
+        pieces = Pieces(part)
+        yield pieces.pair[pieces.joined]
 
 
-def _windows(frequent: Broadcast, bits: int, longest: int):
+def _windows(frequent: Broadcast, longest: int):
     """How often each window of ``longest`` words begins in a part of the texts. It is padded
     with empty words where its piece ends or a pair can't be frequent."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        marks = np.frombuffer(frequent.value, np.uint8)
         for batch in batches:
             for part in parts(batch):
                 pieces = Pieces(part)
-                slot = pieces.pair >> np.uint64(64 - bits)
-                goes_on = pieces.joined & ((marks[slot >> np.uint64(3)] >> (7 - (slot & np.uint64(7)).astype(np.uint8))) & 1 == 1)
+                goes_on = pieces.joined & slots.is_marked(frequent.value, pieces.pair)
                 length = np.ones(len(pieces.text), np.int64)
                 for _ in range(longest - 1):
                     length[:-1] = 1 + goes_on * length[1:]
@@ -151,16 +114,11 @@ def phrase_counts(docs: DataFrame, least: int = LEAST, longest: int = LONGEST) -
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     docs = docs.select(text.alias("text"), F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    page_bits = min(size // (SLOT_BYTES << PAGE_BITS), MOST_PAGES - 1).bit_length()
-    bits = PAGE_BITS + page_bits
-    pages = docs.mapInArrow(_pairs(bits), "page int, slots binary, times binary").groupBy("page").applyInArrow(_frequent(least), "page int, bits binary")
-    marks = bytearray(1 << (bits - 3))
-    for page in pages.toLocalIterator():
-        marks[page["page"] << (PAGE_BITS - 3) : (page["page"] + 1) << (PAGE_BITS - 3)] = page["bits"]
+    frequent = slots.frequent_slots(docs, _pairs, slots.slot_bits(size, SLOT_BYTES), least)
 
     words = [f"w{k}" for k in range(longest)]
     schema = "lang string, " + ", ".join(f"{w} string" for w in words) + ", n long"
-    windows = docs.mapInArrow(_windows(spark.sparkContext.broadcast(bytes(marks)), bits, longest), schema)
+    windows = docs.mapInArrow(_windows(spark.sparkContext.broadcast(frequent), longest), schema)
     windows = windows.groupBy("lang", *words).agg(F.sum("n").alias("n"))
     sums = windows.rollup("lang", *words).agg(F.sum("n").alias("f"), F.bit_count(F.grouping_id()).alias("cut"))
     sums = sums.withColumn("words", (longest - F.col("cut")).cast("int"))

@@ -200,11 +200,39 @@ def test_fingerprints_follow_what_texts_share(spark):
 
 def test_a_passage_that_very_many_texts_share_is_found_in_each(spark):
     shared = " ".join(f"s{i}" for i in range(60))
-    docs = {d: f"a{d} b{d} {shared} c{d}" for d in range(repeats.OFTEN + 200)}
+    docs = {d: f"a{d} b{d} {shared} c{d}" for d in range(1_200)}
     got = {(r.doc_id, r.first_word, r.last_word) for r in repeats.repeated_passages(table(spark, docs)).collect()}
     assert got == {(d, 2, 62) for d in docs}
 
 
+@pytest.mark.parametrize(("others", "common"), [(900, 40), (900, 48), (1_100, 48)])
+def test_passages_around_a_notice_that_many_texts_share(spark, others, common):
+    rng = random.Random(common)
+    notice = words(rng, common)
+    docs = {d: [*words(rng, 20), *notice, *words(rng, 20)] for d in range(1_000, 1_000 + others)}
+    expected = set()
+    for pair in range(60):
+        before = rng.randint(0, 52 - common)
+        shared = [*words(rng, before), *notice, *words(rng, 52 - common - before)]
+        for d in (2 * pair, 2 * pair + 1):
+            docs[d] = [f"b{d}", *words(rng, 18), f"e{d}", *shared, f"c{d}", *words(rng, 20)]
+            expected.add((d, 20, 72))
+    got = repeats.repeated_passages(table(spark, {d: " ".join(w) for d, w in docs.items()})).collect()
+    assert {tuple(r) for r in got} >= expected and all(r.last_word - r.first_word >= 50 for r in got)
+    assert sum(r.doc_id >= 1_000 for r in got) <= others / 100  # only where words agree by chance
+
+
+def test_repeated_passages_equal_brute_force(spark):
+    rng = random.Random(12)
+    pool = [words(rng, rng.randint(30, 130)) for _ in range(12)]
+    docs = {d: [w for _ in range(rng.randint(0, 4)) for w in (*words(rng, rng.randint(1, 40)), *rng.choice(pool))] for d in range(60)}
+    docs[60] = docs[3] + docs[3]
+    seen = Counter(tuple(w[i : i + 50]) for w in docs.values() for i in range(len(w) - 49))
+    expected = {(d, i + k) for d, w in docs.items() for i in range(len(w) - 49) if seen[tuple(w[i : i + 50])] > 1 for k in range(50)}
+    got = repeats.repeated_passages(table(spark, {d: " ".join(w) for d, w in docs.items()}).repartition(3)).collect()
+    assert {(r.doc_id, i) for r in got for i in range(r.first_word, r.last_word)} == expected
+
+
 def test_repeated_lines_stay_once(spark):
     rng = random.Random(6)
     shared = "\n".join(" ".join(words(rng, 6)) for _ in range(30))
