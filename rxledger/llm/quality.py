@@ -128,7 +128,7 @@ class AdditiveModel:
 
 
 def _quantile_cuts(x: np.ndarray, n: int) -> list[np.ndarray]:
-    return [np.unique(np.quantile(c, np.linspace(0, 1, n + 1)[1:-1])) for c in x.T]
+    return [np.unique(np.quantile(c, np.linspace(0, 1, n + 1)[1:-1])) if len(c) else np.zeros(0) for c in x.T]
 
 
 def _steps(error: np.ndarray, weight: np.ndarray, leaves: int, ridge: float) -> np.ndarray:
@@ -238,7 +238,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -
 
     The third of the documents with crc32(doc_id) mod 3 = 1 is never learned
     from. Of the other labelled documents, at most ``rows`` are used: those with
-    the smallest hash of their doc_id.
+    the smallest hash of their doc_id. Without any such document every text scores 0.5.
     """
     runtime.ensure_package_on_executors(docs.sparkSession)
     learn = labels.where("quality in (0, 1) and doc_id is not null")

@@ -12,12 +12,14 @@ stripes and row groups that can't hold them.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -42,7 +44,8 @@ class Encoder:
 
     A tokenizer that drops white space and case gives a text the ids of its
     words one after another, so each word is encoded once and found again by
-    its 64-bit hash. With any other tokenizer whole texts are encoded.
+    its 64-bit hash. Texts with a special token, which case may make or break, are
+    encoded whole; so are all texts with any other tokenizer.
     """
 
     #: Remembered words at most (about 30 bytes each); then memory starts anew.
@@ -52,6 +55,8 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(vocabulary)
+        special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = "(?i)" + "|".join(special) if special else None
         self.by_word = self.whole("To be\nor") == self.whole("to") + self.whole("be") + self.whole("or")
         self._forget()
 
@@ -79,6 +84,18 @@ class Encoder:
         if not self.by_word:
             every = [self.whole(t) + [END_ID] for t in texts.fill_null("").to_pylist()]
             return np.array([i for ids in every for i in ids], np.int32), np.array([len(ids) for ids in every])
+        if self.special is None:
+            return self._by_word(texts)
+        apart = pc.fill_null(pc.match_substring_regex(texts, self.special), False).to_numpy(zero_copy_only=False)
+        ids, n = self._by_word(pc.if_else(pa.array(apart), "", texts))
+        if apart.any():
+            own = np.split(ids, np.cumsum(n)[:-1])
+            for i in np.flatnonzero(apart):
+                own[i] = np.array([*self.whole(texts[i].as_py()), END_ID], np.int32)
+            ids, n = np.concatenate(own), np.array([len(x) for x in own])
+        return ids, n
+
+    def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if len(self.known) > self.WORDS:
             self._forget()
         words = Words(texts)

@@ -94,6 +94,24 @@ def test_token_files_round_trip(spark, copies, scratch):
     assert one.count() == 1
 
 
+@pytest.mark.parametrize("texts", [["a <|ENDOFTEXT|> b", "<|endoftext|> b", "x<|endoftext|>y A"], ["<|endoftext|>", "b <|EndOfText|>", "b"]])
+def test_special_tokens_depend_on_case_in_any_order(texts):
+    import pyarrow as pa
+    from tokenizers import Tokenizer
+
+    file = os.path.join(os.environ["TOKENIZER_DIR"], token_files.VOCABULARY)
+    ids, n = token_files.Encoder(file).encode(pa.array([*texts, None, "plain words"]))
+    want = [[*Tokenizer.from_file(file).encode(t, add_special_tokens=False).ids, 1] for t in [*texts, "", "plain words"]]
+    assert (ids.tolist(), n.tolist()) == ([i for w in want for i in w], [len(w) for w in want])
+
+
+def test_quality_without_labels_or_documents(spark):
+    labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
+    docs = table(spark, {1: "some text", 2: None})
+    assert [r.score for r in quality.quality_scores(docs, quality.fit_quality(docs, labels)).collect()] == [0.5, 0.5]
+    assert quality.good_documents(docs.limit(0), quality.fit_quality(docs.limit(0), labels)).count() == 0
+
+
 def test_token_files_of_an_empty_table(spark):
     assert token_files.tokenized(table(spark, {})).count() == 0
 
@@ -297,3 +315,29 @@ def test_unseen_identifiers_may_outnumber_the_known_and_stand_in_groups(spark):
     texts |= {i: f"please call me {n} today" for i, n in new.items()}
     got = {r.doc_id: r.spans for r in personal_data.personal_data(table(spark, texts)).collect()}
     assert {i: got[i] for i in new} == {i: f"phone:15:{15 + len(n)}" for i, n in new.items()}
+
+
+def test_numbers_that_look_otherwise_speak_against_a_context(spark):
+    # invented numbers: few phone numbers among order numbers, dates and prices
+    rng = random.Random(1)
+    other = [lambda: str(rng.randint(10**5, 10**8)), lambda: f"20{rng.randint(10, 25)}-0{rng.randint(1, 9)}-1{rng.randint(0, 9)}", lambda: f"{rng.randint(1000, 99999)}.50"]
+    texts = {i: f"please see number +44 20 7946 09{i:02} today" for i in range(5)}
+    texts |= {10 + i: f"please see number {other[i % 3]()} today" for i in range(300)}
+    got = {r.doc_id: r for r in personal_data.personal_data(table(spark, texts)).collect()}
+    assert [i for i, r in got.items() if r.spans] == [i for i in got if i < 5] and not any(r.n_secret for r in got.values())
+
+
+def test_secrets_are_found_where_they_are_assigned(spark):
+    # invented credentials
+    texts = {i: f'config with token = "{hashlib.sha1(str(i).encode()).hexdigest()}" inside' for i in range(8)}
+    texts |= {20: "API_KEY=abcd1234efgh5678", 21: "the token of 12345678 friends", 22: "password: a@b.example"}
+    got = {r.doc_id: r for r in personal_data.personal_data(table(spark, texts)).collect()}
+    assert all(got[i].secrets == "21:61" and got[i].spans == "" for i in range(8))
+    assert (got[20].secrets, got[21].secrets, got[22].secrets, got[22].spans) == ("8:24", "", "", "email:10:21")
+
+
+def test_repeated_ids_keep_their_own_identifiers(spark):
+    # invented numbers
+    rows = [(i, f"please call me +44 20 7946 09{i:02} today") for i in range(5)] + [(None, "please call me 030 1234 5678 today"), (3, "nothing here, please call me 1 today")]
+    got = personal_data.personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or -1, r.spans) for r in got if r.doc_id in (None, 3)) == [(-1, "phone:15:28"), (3, ""), (3, "phone:15:31")]
