@@ -21,13 +21,20 @@ def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that the quality model, fitted on ``labels``, doesn't reject."""
-    return quality.good_documents(docs, quality.fit_quality(docs, tables.read(spark, tables_dir, "labels")))
+    """Documents that the models fitted on ``labels`` reject neither as poor nor as toxic."""
+    labels = tables.read(spark, tables_dir, "labels")
+    good = quality.good_documents(docs, quality.fit_quality(docs, labels))
+    return quality.harmless_documents(good, quality.fit_toxicity(docs, labels))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near duplicates."""
-    return _without(docs, near_dedup.near_duplicates(docs).where("not kept").select("doc_id"))
+    """One document of each group that shares four fifths of its shingles or more, and one
+    row of those that repeat a doc_id."""
+    again = tables.saved(docs.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id"), "again")
+    if not again.isEmpty():
+        docs = _without(docs, again).unionByName(docs.join(again, "doc_id").dropDuplicates(["doc_id"]).select(*docs.columns))
+    groups = near_dedup.near_duplicates(docs, percent=80, matches=35)
+    return _without(docs, groups.where("not kept").select("doc_id"))
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from rxledger import runtime
 from rxledger.llm import slots, tables
-from rxledger.llm.words import Words, mix, parts, runs
+from rxledger.llm.words import Words, mix, parts, runs, with_bytes
 from rxledger.operators.sizing import broadcast_if_small
 
 #: A phrase has 2 to LONGEST words and stands in the texts of a language LEAST times or more.
@@ -45,10 +45,7 @@ class Pieces:
     stands in the same piece, and a hash of each word with its language and the next word."""
 
     def __init__(self, batch: pa.RecordBatch):
-        texts = batch["text"].cast(pa.large_string())
-        _, offsets, data = texts.buffers()
-        plain = pa.py_buffer(_PLAIN[np.frombuffer(data or b"", np.uint8)])
-        self.words = words = Words(pa.LargeStringArray.from_buffers(len(texts), offsets, plain, offset=texts.offset))
+        self.words = words = Words(with_bytes(batch["text"], _PLAIN))
         self.text = np.repeat(np.arange(len(words)), np.diff(words.first))
         piece = np.cumsum(words.data == 10)[words.start]
         self.joined = (np.diff(piece) == 0) & (np.diff(self.text) == 0)

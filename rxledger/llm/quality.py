@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from rxledger import runtime
 from rxledger.llm import tables
-from rxledger.llm.words import Words, parts
+from rxledger.llm.words import Words, parts, with_bytes
 
 #: Labelled documents that the model is fitted on, at most.
 TRAINING_ROWS = 20_000
@@ -52,6 +52,8 @@ def _table(chars: str) -> np.ndarray:
 
 _UPPER, _DIGIT = _table("ABCDEFGHIJKLMNOPQRSTUVWXYZ"), _table("0123456789")
 _MARK, _SYMBOL = _table(".,;:!?'\"()-"), _table("#$%&*+/<=>@[\\]^_`{|}~")
+#: Bytes with marks, digits and symbols as spaces: what is left are letters.
+_LETTERS = np.where(_MARK | _SYMBOL | _DIGIT, 32, np.arange(256)).astype(np.uint8)
 _END, _LINE = _table(".!?"), _table("\n")
 
 
@@ -207,6 +209,91 @@ def fit(
     return model
 
 
+@dataclass
+class ToxicWords:
+    """Words that stand in toxic texts more often than in others: sorted hashes and, for
+    each, the logarithm of how many times as often. ``model`` weighs what a text has of them."""
+
+    words: np.ndarray
+    weight: np.ndarray
+    model: AdditiveModel | None = None
+
+    def features(self, texts: pa.Array) -> np.ndarray:
+        """The strongest weight of each text, the two strongest together, their sum, and the
+        share of such words."""
+        words = Words(with_bytes(texts.fill_null(""), _LETTERS))
+        at = np.minimum(np.searchsorted(self.words, words.hash), len(self.words) - 1)
+        weight = np.where(self.words[at] == words.hash, self.weight[at], 0.0) if len(self.words) else np.zeros(len(words.hash))
+        out = np.zeros((len(words), 4))
+        for i, (a, b) in enumerate(zip(words.first[:-1], words.first[1:], strict=True)):
+            own = weight[a:b][weight[a:b] > 0]
+            if len(own):
+                top = np.sort(own)[-2:]
+                out[i] = top[-1], top.sum(), own.sum(), len(own) / (b - a)
+        return out
+
+    def score(self, texts: pa.Array) -> np.ndarray:
+        return self.model.score(self.features(texts))
+
+
+def _words_seen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many toxic and other texts of a batch have each word."""
+    for batch in batches:
+        for part in parts(batch):
+            words, toxic = Words(with_bytes(part["text"].fill_null(""), _LETTERS)), part["label"].to_numpy() == 1
+            own = [np.unique(words.hash[a:b]) for a, b in zip(words.first[:-1], words.first[1:], strict=True)]
+            hashes, at = np.unique(np.concatenate(own), return_inverse=True)
+            of = np.repeat(toxic, [len(x) for x in own])
+            counts = (np.bincount(at[which], minlength=len(hashes)) for which in (of, ~of))
+            yield pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in (hashes, *counts)], ["word", "bad", "good"])
+
+
+def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> ToxicWords:
+    """Learn ``labels.toxic`` (0 or 1) from the texts of ``docs``: which words are telling from
+    one half of the labelled documents, and how much of them is toxic from the other half.
+    At most ``rows`` documents are used, as in ``fit_quality``."""
+    runtime.ensure_package_on_executors(docs.sparkSession)
+    known = _labelled(docs, labels, "toxic", rows)
+    n = {r["label"]: r["n"] for r in known.where("half = 1").groupBy("label").agg(F.count("*").alias("n")).collect()}
+    seen = known.where("half = 1").select("label", "text").mapInArrow(_words_seen, "word long, bad long, good long")
+    seen = seen.groupBy("word").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
+    weight = F.log((F.col("bad") + 0.5) / (n.get(1, 0) + 1)) - F.log((F.col("good") + 0.5) / (n.get(0, 0) + 1))
+    telling = seen.withColumn("weight", weight).where("bad >= 3 and weight > 1").select("word", "weight").toArrow()
+    hashes = telling["word"].to_numpy().view(np.uint64)
+    order = np.argsort(hashes)
+    found = ToxicWords(hashes[order], telling["weight"].to_numpy()[order])
+    shared = docs.sparkSession.sparkContext.broadcast(found)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in parts(batch):
+                x = pa.array(shared.value.features(part["text"]).tolist(), pa.list_(pa.float64()))
+                yield pa.RecordBatch.from_arrays([part["label"], x], ["label", "x"])
+
+    got = known.where("half = 0").select("label", "text").mapInArrow(run, "label int, x array<double>").toArrow()
+    x, y = np.array(got["x"].to_pylist(), float).reshape(-1, 4), got["label"].to_numpy().astype(float)
+    order = np.lexsort((*x.T, y))
+    found.model = fit(x[order], y[order], pairs=2)
+    return found
+
+
+def harmless_documents(docs: DataFrame, toxic: ToxicWords, most: float = 0.5) -> DataFrame:
+    """The rows of ``docs``, with all columns, whose text scores less than ``most`` for
+    toxicity. If no label tells toxic texts from others, all rows stay."""
+    if not len(toxic.words):
+        return docs
+    spark = docs.sparkSession
+    runtime.ensure_package_on_executors(spark)
+    shared = spark.sparkContext.broadcast(toxic)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in parts(batch):
+                yield part.filter(pa.array(shared.value.score(part["text"]) < most))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def _features_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in parts(batch):
@@ -233,6 +320,16 @@ def _good(model, least: float):
     return run
 
 
+def _labelled(docs: DataFrame, labels: DataFrame, label: str, rows: int) -> DataFrame:
+    """``doc_id``, ``text``, ``label`` and ``half`` (0 or 1, by doc_id) of the documents to learn from."""
+    learn = labels.where(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull())
+    learn = learn.where(F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(3)) != 1)
+    learn = learn.groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.max(label).cast("int").alias("label"))
+    chosen = learn.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)  # bounded by rows
+    chosen = chosen.withColumn("half", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(2)).cast("int"))
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(F.broadcast(chosen), "doc_id")
+
+
 def fit_quality(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> AdditiveModel:
     """Learn ``labels.quality`` (0 or 1) from the texts of ``docs``.
 
@@ -241,12 +338,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -
     the smallest hash of their doc_id. Without any such document every text scores 0.5.
     """
     runtime.ensure_package_on_executors(docs.sparkSession)
-    learn = labels.where("quality in (0, 1) and doc_id is not null")
-    learn = learn.where(F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(3)) != 1)
-    learn = learn.groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.max("quality").cast("int").alias("quality"))
-    chosen = learn.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)  # bounded by rows
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    found = texts.join(F.broadcast(chosen), "doc_id").select("quality", "text")
+    found = _labelled(docs, labels, "quality", rows).select(F.col("label").alias("quality"), "text")
     got = found.mapInArrow(_features_of, "quality int, x array<double>").toArrow()
     y = got["quality"].to_numpy().astype(float)
     x = np.array(got["x"].to_pylist(), float).reshape(-1, len(FEATURES))

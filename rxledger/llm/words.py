@@ -66,6 +66,15 @@ def parts(batch: pa.RecordBatch, column: str = "text", size: int = PART_BYTES) -
         at = to
 
 
+def with_bytes(texts: pa.Array, table: np.ndarray) -> pa.Array:
+    """``texts`` (without nulls) with every byte replaced by what ``table`` has for it; the
+    table must leave bytes from 128 on as they are."""
+    texts = texts.cast(pa.large_string())
+    _, offsets, data = texts.buffers()
+    new = pa.py_buffer(table[np.frombuffer(data or b"", np.uint8)])
+    return pa.LargeStringArray.from_buffers(len(texts), offsets, new, offset=texts.offset)
+
+
 class Words:
     """The words of an array of texts (null: empty).
 
