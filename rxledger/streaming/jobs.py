@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from rxledger import runtime
 from rxledger.operators import drugs as drug_ops
 from rxledger.operators import members as member_ops
-from rxledger.operators.summary import TOTALS_COLUMNS
+from rxledger.operators import summary as summary_ops
 from rxledger.plans.inputs import AS_OF, PERIOD_END, PERIOD_START
 from rxledger.schemas import NET_AMOUNT
 from rxledger.streaming import ingest, netting, reports
@@ -43,11 +43,11 @@ def stream_patient_drug_totals(
 ) -> DataFrame:
     """Patient-drug totals kept current against static enrollment and
     dictionary."""
-    spans = runtime.materialize(member_ops.active_span_counts(enrollment, as_of))
     names = drug_ops.sized_lookup_table(runtime.materialize(drug_ops.lookup_table(lookup)))
-    tables = {"balances": netting.BALANCES, "totals": reports.TOTALS}
-    state = apply_new_extracts(spark, landing_dir, state_dir, tables, reports.totals_step(spans, names, start, end))
-    return state.rows("totals").where("generic_name is not null").select(TOTALS_COLUMNS)
+    tables = {"balances": netting.BALANCES, "sums": reports.SUMS}
+    state = apply_new_extracts(spark, landing_dir, state_dir, tables, reports.sums_step(names, start, end))
+    totals = summary_ops.matched_totals(reports.current_sums(state))
+    return summary_ops.patient_drug_totals(totals, member_ops.active_span_counts(enrollment, as_of))
 
 
 def stream_unmatched_count(
@@ -64,9 +64,9 @@ def stream_unmatched_count(
     extract; the row of the last one covers all claims."""
     cards = runtime.materialize(member_ops.active_card_spans(enrollment, as_of))
     names = drug_ops.sized_lookup_table(runtime.materialize(drug_ops.lookup_table(lookup)))
-    tables = {"balances": netting.BALANCES, "unmatched": reports.UNMATCHED}
+    tables = {"balances": netting.BALANCES, "sums": reports.SUMS, "unmatched": reports.UNMATCHED}
     state = apply_new_extracts(spark, landing_dir, state_dir, tables, reports.unmatched_step(cards, names, start, end))
-    return state.rows("unmatched")
+    return state.changes("unmatched").drop("number")
 
 
 def stream_fill_day_counts(
@@ -76,7 +76,7 @@ def stream_fill_day_counts(
     state = apply_new_extracts(
         spark, landing_dir, state_dir, {"fill_days": reports.FILL_DAYS}, reports.fill_days_step(allowance_days)
     )
-    counted = state.rows("fill_days")
+    counted = state.changes("fill_days")
     days = counted.where("not late").groupBy("fill_date").agg(
         F.sum("row_count").alias("row_count"),
         F.sum("days_supply").alias("days_supply"),
@@ -91,7 +91,7 @@ def stream_fill_day_counts(
 def stream_reversal_alerts(spark: SparkSession, landing_dir: str, state_dir: str) -> DataFrame:
     """Alerts so far, each claim key at most once."""
     tables = {"supply": reports.SUPPLY, "alerts": reports.ALERTS}
-    return apply_new_extracts(spark, landing_dir, state_dir, tables, reports.alerts_step).rows("alerts")
+    return apply_new_extracts(spark, landing_dir, state_dir, tables, reports.alerts_step).changes("alerts").drop("number")
 
 
 def stream_extract_ingest(

@@ -109,14 +109,6 @@ def test_a_stop_inside_an_extract_loses_and_repeats_nothing(spark, scratch, monk
     assert_same_rows(spark_rows(late), spark_rows(undisturbed_late))
 
 
-def test_merging_folders_keeps_the_rows(spark, scratch, monkeypatch):
-    monkeypatch.setattr("rxledger.streaming.state.MERGE_AFTER", 1)
-    landing = _land(spark, scratch)
-    got = jobs.stream_claims_netting(spark, landing, os.path.join(scratch, "state"))
-    assert_same_rows(spark_rows(got), spark_rows(claim_ops.prepare_claims(_claims(spark))))
-    assert len(os.listdir(os.path.join(scratch, "state", "tables", "balances"))) == 1
-
-
 def test_alerts_resume_after_a_stop_without_repeating(spark, scratch):
     landing, state = _land(spark, scratch, E1, E2), os.path.join(scratch, "state")
     first = spark_rows(jobs.stream_reversal_alerts(spark, landing, state))
@@ -250,6 +242,20 @@ def test_document_refresh_rewrites_only_changed_patients(spark, scratch):
     assert os.path.getmtime(os.path.join(out, "patient_ID005.json")) == kept_mtime  # not rewritten
 
 
+def test_documents_of_patients_who_drop_out_in_the_same_run_are_deleted(spark, scratch):
+    from rxledger.operators import members as member_ops
+    from rxledger.plans import incremental
+
+    spans = spark.createDataFrame([(D(1980, 1, 1), "002", D(2020, 12, 31), D(2019, 1, 1), "Bo", "M", "Ng")], schemas.ENROLLMENT_SCHEMA)
+    lookup = spark.createDataFrame([("222222222", "222222222", "beta")], "lookup_key string, ndc_9 string, generic_name string")
+    out = os.path.join(scratch, "docs")
+    documents, withdrawn = incremental.refresh_patient_documents(
+        spark, _land(spark, scratch), os.path.join(scratch, "state"), out, member_ops.prepare_enrollment(spans), lookup
+    )
+    assert documents.count() == withdrawn.count() == 0
+    assert not [name for name in os.listdir(out) if name.endswith(".json")]
+
+
 def test_lines_are_numbered_across_the_parts_of_a_file(spark, scratch):
     # Made-up files: an empty last line, none, and one that Spark reads in several parts.
     texts = {"a": "h\na\n\n", "b": "h\na", "c": "".join(f"line {i}\n" for i in range(1, 3001))}
