@@ -256,6 +256,28 @@ def test_documents_of_patients_who_drop_out_in_the_same_run_are_deleted(spark, s
     assert not [name for name in os.listdir(out) if name.endswith(".json")]
 
 
+def test_totals_and_unmatched_counts_equal_batch_after_each_run(spark, scratch):
+    from rxledger.operators import members as member_ops
+    from rxledger.operators import summary as summary_ops
+
+    spans = [(D(1970, 1, 1), card, D(2020, 12, 31), D(2019, 1, 1), "Ana", "F", "Reed") for card in ("001", "002", "002", "003", "005")]
+    enrollment = member_ops.prepare_enrollment(spark.createDataFrame(spans, schemas.ENROLLMENT_SCHEMA))
+    lookup = spark.createDataFrame([("k1", "111111111", "alpha"), ("k2", "222222222", "beta")], "lookup_key string, ndc_9 string, generic_name string")
+    start, end, as_of = D(2019, 12, 1), D(2020, 6, 30), D(2020, 7, 1)
+    for uploads in ([E1], [E1, E2], [E1, E2, E3]):
+        landing = _land(spark, scratch, uploads[-1])
+        arguments = (enrollment, lookup, as_of, start, end)
+        totals = jobs.stream_patient_drug_totals(spark, landing, os.path.join(scratch, "totals"), *arguments)
+        counts = jobs.stream_unmatched_count(spark, landing, os.path.join(scratch, "counts"), *arguments)
+        claims = claim_ops.in_period(claim_ops.prepare_claims(_claims(spark, *uploads)), start, end)
+        groups = summary_ops.claim_groups(claims.join(lookup.drop("lookup_key"), "ndc_9", "left"))
+        batch = summary_ops.patient_drug_totals(summary_ops.matched_totals(groups), member_ops.active_span_counts(enrollment, as_of))
+        assert_same_rows(spark_rows(totals), spark_rows(batch))
+        expected = summary_ops.unmatched_counts(groups, member_ops.active_card_spans(enrollment, as_of))
+        assert_same_rows(spark_rows(counts.where(counts.extract == str(uploads[-1])).drop("extract")), spark_rows(expected))
+        assert counts.count() == len(uploads)
+
+
 def test_lines_are_numbered_across_the_parts_of_a_file(spark, scratch):
     # Made-up files: an empty last line, none, and one that Spark reads in several parts.
     texts = {"a": "h\na\n\n", "b": "h\na", "c": "".join(f"line {i}\n" for i in range(1, 3001))}
