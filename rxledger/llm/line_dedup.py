@@ -1,13 +1,15 @@
 """Passages of several lines that stand in many documents.
 
-A text is cut into chunks of whole lines. Where a chunk begins depends on the
-hashes of the two lines around the cut only, so lines put in or taken out
-elsewhere move no other cut, and a passage that documents share is cut alike in
-all of them. A passage seldom begins and ends at a cut, so each line is also looked
-up together with the next one: these pairs overlap and reach both edges of a
-passage. Of each chunk of two or more lines, and of each pair, that occurs again
-anywhere, the first occurrence stays. Hashes say which may be repeated; only these
-are then compared byte by byte.
+A text is cut into chunks of whole lines, blank ones left out. A line is a cut where
+its hash is the smallest of some window of lines, so lines put in or taken out
+elsewhere move no other cut, and a passage that documents share is cut alike in all
+of them. A chunk goes from one cut to the next and holds both. With windows of ``w``
+lines, every shared passage of ``2 * w`` lines holds two cuts at least, thus a whole
+chunk, and its edges are less than ``w`` lines away from one.
+
+Chunks that occur again anywhere are found by their hash. They are then looked up
+byte by byte, alone and with up to ``w - 1`` lines before or behind them, which
+reaches the edges of the passage. The first occurrence of each stays.
 """
 
 from __future__ import annotations
@@ -18,55 +20,58 @@ from pyspark.sql import functions as F
 from rxledger.llm import tables
 from rxledger.operators.sizing import DEFAULT_BROADCAST_BYTES, broadcast_if_small, estimated_bytes
 
-#: One line in so many begins a chunk.
-LINES = 4
-
 
 def _lines(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), "\n", -1)
 
 
-def _chunk(lines: Column, start: Column, n: Column) -> Column:
-    return F.array_join(F.slice(lines, start + 1, n), "\n")
+def _blank(line: Column) -> Column:
+    return F.trim(F.translate(line, "\n\r\t", "")) == ""
 
 
-def _cuts(hashes: Column) -> Column:
-    """Where chunks begin, and the end of the text."""
+def _filled(lines: Column) -> Column:
+    """The lines that aren't blank. Spans count in these."""
+    return F.filter(lines, lambda x: ~_blank(x))
 
-    def begins(i: Column) -> Column:
-        return (i == 0) | (i == F.size(hashes)) | (F.pmod(F.xxhash64(F.get(hashes, i - 1), F.get(hashes, i)), F.lit(LINES)) == 0)
 
-    return F.filter(F.sequence(F.lit(0), F.size(hashes)), begins)
+def _cuts(hashes: Column, window: int) -> Column:
+    """Where the smallest hash of each window stands; of equal ones the last."""
+    keys = F.transform(hashes, lambda h, i: F.struct(h.alias("hash"), (-i).alias("back")))
 
+    def cuts(k: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(k) - window + 1, F.lit(1)))
+        return F.array_distinct(F.transform(starts, lambda s: -F.array_min(F.slice(k, s, window))["back"]))
 
-def _blank(line: Column) -> Column:
-    return F.trim(F.translate(line, "\n\r\t", "")) == ""
+    return F.when(F.size(hashes) >= window, F.transform(F.array(keys), cuts)[0])
 
 
-def _filled(hashes: Column) -> Column:
-    """The lines that aren't blank."""
-    return F.filter(F.sequence(F.lit(0), F.size(hashes) - 1), lambda i: F.get(hashes, i) != 0)
+def _between(cuts: Column) -> Column:
+    """From each cut to the next one, both included."""
 
+    def spans(c: Column) -> Column:
+        last = F.greatest(F.size(c) - 1, F.lit(0))
+        return F.transform(F.slice(c, F.lit(1), last), lambda x, i: F.struct(x.alias("start"), (F.get(c, i + 1) - x + 1).alias("n")))
 
-def _spans(edges: Column, more: int) -> Column:
-    """From each edge to the next one, and ``more`` lines."""
+    return F.transform(F.array(cuts), spans)[0]
 
-    def spans(e: Column) -> Column:
-        last = F.greatest(F.size(e) - 1, F.lit(0))
-        return F.transform(F.slice(e, F.lit(1), last), lambda x, i: F.struct(x.alias("start"), (F.get(e, i + 1) - x + more).alias("n")))
 
-    return F.transform(F.array(edges), spans)[0]
+def chunks(docs: DataFrame, window: int) -> DataFrame:
+    """``doc_id``, ``start``, ``n`` and ``hash`` of each chunk."""
+    hashed = docs.select("doc_id", F.transform(_filled(_lines(F.col("text"))), lambda x: F.xxhash64(x)).alias("lines"))
+    rows = hashed.select("doc_id", "lines", F.explode(_between(_cuts(F.col("lines"), window))).alias("at"))
+    return rows.select("doc_id", "at.start", "at.n", F.xxhash64(F.slice("lines", F.col("at.start") + 1, F.col("at.n"))).alias("hash"))
 
 
-def chunks(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``start``, ``n`` and ``hash`` of the chunks of two lines or more, and
-    of the pairs: each line that isn't blank, up to and with the next such line."""
-    line = F.transform(_lines(F.col("text")), lambda x: F.when(_blank(x), F.lit(0).cast("long")).otherwise(F.xxhash64(x)))
-    hashed = docs.select("doc_id", line.alias("lines"))
-    cuts, filled = (F.transform(F.array("lines"), edges)[0] for edges in (_cuts, _filled))
-    both = F.concat(_spans(cuts, 0), _spans(filled, 1))
-    rows = hashed.select("doc_id", "lines", F.explode(both).alias("at")).where("at.n > 1")
-    return rows.select("doc_id", "at.start", "at.n", F.xxhash64(F.slice("lines", F.col("at.start") + 1, F.col("at.n"))).alias("hash"))
+def _widened(spans: Column, lines: Column, window: int) -> Column:
+    """``spans`` with their text, and each with up to ``window - 1`` lines more on one side."""
+    sides = [(0, 0), *((k, 0) for k in range(1, window)), *((0, k) for k in range(1, window))]
+
+    def wider(x: Column) -> Column:
+        return F.array(*(F.struct((x["start"] - a).alias("start"), (x["n"] + a + b).alias("n")) for a, b in sides))
+
+    inside = F.filter(F.flatten(F.transform(spans, wider)), lambda x: (x["start"] >= 0) & (x["start"] + x["n"] <= F.size(lines)))
+    text = lambda x: F.array_join(F.slice(lines, x["start"] + 1, x["n"]), "\n")
+    return F.transform(F.array_distinct(inside), lambda x: F.struct(x["start"].alias("start"), x["n"].alias("n"), text(x).alias("chunk")))
 
 
 def _by_document(spans: DataFrame, name: str) -> DataFrame:
@@ -97,35 +102,53 @@ def _outside(lines: Column, cut: Column) -> Column:
     return F.flatten(F.transform(F.sequence(F.lit(0), F.size(cut)), gap))
 
 
-def without_repeated_chunks(docs: DataFrame) -> DataFrame:
-    """Remove runs of two or more lines that occurred before.
+def _in_text(spans: Column, lines: Column) -> Column:
+    """``spans`` counted in all lines, blank ones too."""
+    places = F.filter(F.sequence(F.lit(0), F.size(lines) - 1), lambda i: ~_blank(F.get(lines, i)))
+
+    def span(p: Column) -> Column:
+        first, last = (lambda x: F.get(p, x["start"])), (lambda x: F.get(p, x["start"] + x["n"] - 1))
+        return F.transform(spans, lambda x: F.struct(first(x).alias("start"), (last(x) - first(x) + 1).alias("n")))
+
+    return F.transform(F.array(places), span)[0]
+
+
+def without_repeated_chunks(docs: DataFrame, shortest: int = 2) -> DataFrame:
+    """Remove runs of lines that occurred before.
 
     Args:
         docs: ``doc_id`` and ``text`` (null: empty); other columns are ignored. The
             first occurrence is that with the smallest doc_id, then the first line.
+        shortest: Lines that a run must have to be removed, 2 or more. Every repeated
+            run of that many is found. Blank lines don't count and may differ; those
+            inside a run go with it.
 
     Returns:
         ``doc_id``, ``text`` without the repeated lines, and ``removed_lines``, for
         each row. Rows that repeat a doc_id are cut alike; rows without one stay as
         they are.
     """
+    if shortest < 2:
+        raise ValueError("a run has two lines or more")
+    window = shortest // 2
     docs = docs.select("doc_id", "text")
-    found = tables.saved(chunks(docs.where("doc_id is not null")), "chunks")
+    found = tables.saved(chunks(docs.where("doc_id is not null"), window), "chunks")
     place = F.xxhash64("doc_id", "start")
     twice = found.groupBy("hash").agg(F.min(place).alias("a"), F.max(place).alias("b")).where("a != b").select("hash")
     maybe = _by_document(found.join(broadcast_if_small(tables.saved(twice, "twice")), "hash"), "spans")
 
-    def texts_of(lines: Column) -> Column:
-        return F.transform("spans", lambda x: F.struct(x["start"].alias("start"), x["n"].alias("n"), _chunk(lines, x["start"], x["n"]).alias("chunk")))
-
-    texts = docs.join(maybe, "doc_id").select("doc_id", F.explode(F.transform(F.array(_lines(F.col("text"))), texts_of)[0]).alias("at"))
-    texts = tables.saved(texts.select("doc_id", "at.*").where(~_blank(F.col("chunk"))).withColumn("hash", F.xxhash64("chunk")), "texts")
+    wide = F.transform(F.array(_filled(_lines(F.col("text")))), lambda lines: _widened(F.col("spans"), lines, window))[0]
+    texts = docs.join(maybe, "doc_id").select("doc_id", F.explode(wide).alias("at"))
+    texts = tables.saved(texts.select("doc_id", "at.*").withColumn("hash", F.xxhash64("chunk")), "texts")
     first = texts.groupBy("chunk").agg(F.min(F.struct("doc_id", "start", "n", "hash")).alias("first")).select("first.*")
-    # in a line that is repeated at once, the next pair shares a line with the first: it stays too
-    first = first.select("doc_id", "hash", F.explode(F.array(F.col("start"), F.col("start") + F.col("n") - 1)).alias("start"))
+    # where lines repeat at once, the next occurrences share lines with the first: they stay too
+    first = first.select("doc_id", "hash", F.explode(F.sequence("start", F.col("start") + F.col("n") - 1)).alias("start"))
     again = texts.drop("chunk").join(first, ["doc_id", "start", "hash"], "left_anti")
-    cut = _by_document(_joined(again.select("doc_id", "start", "n").distinct()), "cut")
-    kept = F.transform(F.array(_lines(F.col("text"))), lambda x: F.struct(F.size(x).alias("all"), _outside(x, F.col("spans")).alias("lines")))[0]
+    runs = _joined(again.select("doc_id", "start", "n").distinct()).where(F.col("n") >= shortest)
+    cut = _by_document(runs, "cut")
+    kept = F.transform(
+        F.array(_lines(F.col("text"))), lambda x: F.struct(F.size(x).alias("all"), _outside(x, _in_text(F.col("spans"), x)).alias("lines"))
+    )[0]
     rows = docs.join(cut, "doc_id", "left").select("doc_id", "text", F.when(F.col("spans").isNotNull(), kept).alias("kept"))
     return rows.select(
         "doc_id",
@@ -135,5 +158,6 @@ def without_repeated_chunks(docs: DataFrame) -> DataFrame:
 
 
 def documents_without_repeated_chunks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The rows of ``documents`` without runs of lines that occurred before."""
-    return without_repeated_chunks(tables.read(spark, tables_dir, "documents"))
+    """The rows of ``documents`` without runs of four or more lines that occurred before;
+    shorter ones are often part of how code or lists are written."""
+    return without_repeated_chunks(tables.read(spark, tables_dir, "documents"), shortest=4)

@@ -281,6 +281,39 @@ def test_repeated_lines_go_up_to_the_edges_of_each_run(spark):
     assert got == expected
 
 
+def without_earlier_runs(docs, shortest):
+    """Each document without the runs of ``shortest`` lines that stand in an earlier one."""
+    seen, out = set(), {}
+    for i in sorted(docs):
+        lines = docs[i].split("\n")
+        runs = [tuple(lines[a : a + shortest]) for a in range(len(lines) - shortest + 1)]
+        cut = {a + k for a, run in enumerate(runs) if run in seen for k in range(shortest)}
+        seen.update(runs)
+        out[i] = "\n".join(x for a, x in enumerate(lines) if a not in cut)
+    return out
+
+
+@pytest.mark.parametrize("shortest", [4, 5, 6, 9])
+def test_every_repeated_run_of_the_shortest_length_goes_and_no_shorter_one(spark, shortest):
+    rng = random.Random(shortest)
+    line = lambda: " ".join(words(rng, 6))
+    docs = {}
+    for g in range(60):
+        run = [line() for _ in range(shortest - 1 + g % 3)]
+        for copy in range(3):
+            docs[3 * g + copy] = "\n".join([line(), line(), *run, line(), line()])
+    got = {r.doc_id: r.text for r in line_dedup.without_repeated_chunks(table(spark, docs), shortest).collect()}
+    assert got == without_earlier_runs(docs, shortest)
+
+
+def test_lines_stay_where_no_chunk_repeats(spark, monkeypatch):
+    docs = {i: "\n".join(f"line {n}" for n in range(20)) for i in range(3)}
+    assert line_dedup.without_repeated_chunks(table(spark, docs), 4).where("text = ''").count() == 2
+    whole = line_dedup.chunks
+    monkeypatch.setattr(line_dedup, "chunks", lambda docs, window: whole(docs, window).limit(0))
+    assert line_dedup.without_repeated_chunks(table(spark, docs), 4).where("removed_lines > 0").count() == 0
+
+
 def test_quality_model_tells_unseen_junk_apart(spark):
     rng = random.Random(7)
     good = lambda: " ".join(words(rng, rng.randint(20, 90))).capitalize() + "."
