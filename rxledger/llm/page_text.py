@@ -3,11 +3,15 @@
 The pages of a site are made from one template. Its elements occur in every page
 alike, while what is filled in varies. An element's *occurrence vector* holds how
 often it occurs in each page of the site; elements with the same vector form an
-equivalence class. Classes that occur once in most pages are the template, and
-since elements are named by their path they nest. What is left between them are
-slots. The smallest part of the template that holds all text that varies between
-pages is the article. Text whose elements say that it is something else (a menu, a
-footer, an advert, reader comments) doesn't count.
+equivalence class. A class of several elements that occur once in most pages is part
+of the template; an element that shares its vector with no other one belongs to what
+is filled in, however often it occurs. Since elements are named by their path, the
+classes nest. What varies between pages stands in the slots of the template.
+
+The article is the slot with nearly all of that text, or an ``article`` element with
+most of it, together with a headline that stands before it. A smaller slot beside it
+is a box, whatever its name. Text whose elements say that it is something else (a
+menu, a footer, an advert, reader comments) doesn't count.
 
 A vector is never built: a sum over pages of page hash times count stands for it,
 so a site with any number of pages is one row for each element.
@@ -22,7 +26,7 @@ from collections.abc import Iterator
 from zlib import crc32
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxledger import runtime
@@ -32,6 +36,10 @@ from rxledger.operators.sizing import broadcast_if_small
 
 #: Share of a site's pages that an element of the template is in.
 MOST_PAGES = 0.5
+#: Elements that a class of the template has.
+LEAST_CLASS = 2
+#: Share of the text that varies which makes a slot the article, and an ``article`` element.
+MOST_TEXT, ARTICLE_TEXT = 0.8, 0.5
 
 _TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>", re.S)
 _NAMED = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
@@ -48,6 +56,8 @@ _ASIDE_NAME = re.compile(
     r"sponsored|subscribe|toolbar|widget)(?:$|[\s_-])",
     re.I,
 )
+#: Paragraphs and the like at the end of a path: they belong to the slot around them.
+_IN_SLOT = r"(/(p|h[1-6]|li|dt|dd|blockquote|pre|figcaption|thead|tbody|tr|td|th)(\.[^/]*)?|/(ul|ol|dl|table|figure))+$"
 _ENDS_P = frozenset("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split())
 
 
@@ -107,7 +117,9 @@ def blocks(page: str) -> tuple[list[tuple[str, bool, str]], Counter]:
                 del stack[-1]
             names = " ".join(sorted({w for g in _NAMED.findall(m[3]) for x in g for w in x.split()}))
             sides = stack[-1][2]
-            if name in _ASIDE:
+            if name == "header" and any(around[0] == "article" for around in stack):
+                pass  # an article's own header holds its headline
+            elif name in _ASIDE:
                 sides += (0,)
             elif name == "form" or names and _ASIDE_NAME.search(names):
                 sides += (m.end(),)
@@ -128,7 +140,7 @@ def _above(path: str) -> Iterator[str]:
 
 def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row for each element path and batch and site: pages, the vector's stand-in, and
-    the least and greatest hash of the text that stands in the element itself."""
+    of the text in the element itself the least and greatest hash, pages and length."""
     for batch in batches:
         for part in parts(batch, "html"):
             seen: dict[tuple[str, str], list[int]] = {}
@@ -136,23 +148,25 @@ def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 mark = crc32(page.encode())
                 found, times = blocks(page)
                 own: dict[str, int] = {}
+                size: Counter = Counter()
                 for path, aside, text in found:
                     if not aside:
                         own[path] = crc32(text.encode(), own.get(path, 0))
+                        size[path] += len(text)
                 for p in {p for path in own for p in _above(path)}:
-                    row = seen.setdefault((site, p), [0, 0, 0, None, None, 0])
+                    row = seen.setdefault((site, p), [0, 0, 0, None, None, 0, 0])
                     for i, v in enumerate((1, times[p] == 1, mark * times[p])):
                         row[i] += v
                     if p in own:
-                        row[3:] = min(own[p], row[3] or own[p]), max(own[p], row[4] or 0), row[5] + 1
+                        row[3:] = min(own[p], row[3] or own[p]), max(own[p], row[4] or 0), row[5] + 1, row[6] + size[p]
             keys, values = list(seen), list(seen.values())
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array([k[0] for k in keys], pa.string()),
                     pa.array([k[1] for k in keys], pa.string()),
-                    *(pa.array([v[i] for v in values], pa.int64()) for i in range(6)),
+                    *(pa.array([v[i] for v in values], pa.int64()) for i in range(7)),
                 ],
-                ["site", "path", "pages", "once", "vector", "least", "greatest", "filled"],
+                ["site", "path", "pages", "once", "vector", "least", "greatest", "filled", "chars"],
             )
 
 
@@ -160,29 +174,51 @@ def _main_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in parts(batch, "html"):
             texts = []
-            for page, article in zip(part["html"].fill_null("").to_pylist(), part["article"].to_pylist(), strict=True):
-                found = [(path, text) for path, aside, text in blocks(page)[0] if not aside]
-                inside = [t for path, t in found if article and (path == article or path.startswith(article + "/"))]
-                texts.append(" ".join(inside or [t for _, t in found]))
+            columns = (part[c].to_pylist() for c in ("html", "article", "headline"))
+            for page, article, headline in zip(*columns, strict=True):
+                found = [(path, text) for path, aside, text in blocks(page or "")[0] if not aside]
+                inside = [i for i, (path, _) in enumerate(found) if article and f"{path}/".startswith(f"{article}/")]
+                if inside:
+                    before = [i for i in range(inside[0]) if found[i][0] == headline]
+                    found = found[before[0] if before else inside[0] : inside[-1] + 1]
+                texts.append(" ".join(text for _, text in found))
             yield pa.RecordBatch.from_arrays([part["page_id"], part["url"], pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
 
+def _around(path: Column) -> Column:
+    """The paths of the elements around an element, and its own."""
+    names = F.split(path, "/")
+    return F.transform(F.sequence(F.lit(2), F.size(names)), lambda n: F.array_join(F.slice(names, F.lit(1), n), "/"))
+
+
 def templates(pages: DataFrame) -> DataFrame:
-    """``site`` and ``article``, the path of the element that holds the article.
-    ``pages``: ``site`` and ``html``."""
-    schema = "site string, path string, pages long, once long, vector long, least long, greatest long, filled long"
+    """``site``, ``article``, the path of the element that holds the article, and
+    ``headline``, that of a headline outside of it. ``pages``: ``site`` and ``html``."""
+    schema = "site string, path string, pages long, once long, vector long, least long, greatest long, filled long, chars long"
     found = pages.mapInArrow(_occurrences, schema).groupBy("site", "path")
-    sums = (F.sum(c).alias(c) for c in ("pages", "once", "vector", "filled"))
+    sums = (F.sum(c).alias(c) for c in ("pages", "once", "vector", "filled", "chars"))
     found = tables.saved(found.agg(*sums, F.min("least").alias("least"), F.max("greatest").alias("greatest")), "elements")
-    # an element holds all text that varies if it holds the first and the last such path
-    inside, varies = F.concat("path", F.lit("/")), (F.col("filled") == 1) | (F.col("least") < F.col("greatest"))
-    text = F.when(varies, inside)
-    whole = found.groupBy("site").agg(F.min(text).alias("first"), F.max(text).alias("last"), F.max("pages").alias("all_pages"))
-    holds = F.col("first").startswith(inside) & F.col("last").startswith(inside)
-    around = found.join(whole, "site").where(f"once >= {MOST_PAGES} * all_pages").where(holds)
-    # elements of one class occur together: the innermost stands for those around it
-    inner = around.groupBy("site", "vector").agg(F.max(F.struct(F.length("path"), "path")).alias("inner"))
-    return inner.groupBy("site").agg(F.max("inner").alias("inner")).select("site", F.col("inner.path").alias("article"))
+    varied = found.where((F.col("filled") == 1) | (F.col("least") < F.col("greatest"))).select("site", "path", "chars")
+
+    classes = found.groupBy("site", "vector").agg(F.count("*").alias("members"))
+    whole = found.groupBy("site").agg(F.max("pages").alias("all_pages")).join(varied.groupBy("site").agg(F.sum("chars").alias("all_chars")), "site")
+    held = varied.select("site", "chars", F.explode(_around(F.col("path"))).alias("path")).groupBy("site", "path").agg(F.sum("chars").alias("held"))
+    template = found.join(classes, ["site", "vector"]).join(whole, "site").join(held, ["site", "path"])
+    template = template.where(f"members >= {LEAST_CLASS} and once >= {MOST_PAGES} * all_pages")
+
+    # paragraphs beside a slot belong with it: then the element around both is the slot
+    loose = varied.where(~F.col("path").rlike(r"/h[1-6](\.[^/]*)?$")).select("site", F.regexp_replace("path", _IN_SLOT, "").alias("outer")).distinct()
+    outer = template.select("site", "path", F.explode(_around(F.col("path"))).alias("outer")).where("outer != path")
+    parts_of_slots = outer.join(loose, ["site", "outer"]).select("site", "path").distinct()
+
+    named = F.col("path").rlike(r"/article(\.[^/]*)?$")
+    slot = ~F.col("path").rlike(_IN_SLOT) & (F.col("held") >= MOST_TEXT * F.col("all_chars")) & (F.col("pages") > 1)
+    slots = template.join(parts_of_slots.withColumn("part", F.lit(True)), ["site", "path"], "left")
+    is_article = named & (F.col("held") >= ARTICLE_TEXT * F.col("all_chars"))
+    slots = slots.where(is_article | (slot & F.col("part").isNull()) | (F.col("held") == F.col("all_chars")))
+    best = slots.groupBy("site").agg(F.max(F.struct(is_article.alias("named"), F.length("path").alias("depth"), "path")).alias("best"))
+    headlines = varied.where(F.col("path").rlike(r"/h1(\.[^/]*)?$")).groupBy("site").agg(F.max_by("path", F.struct("chars", "path")).alias("headline"))
+    return best.join(headlines, "site", "left").select("site", F.col("best.path").alias("article"), "headline")
 
 
 def main_text(pages: DataFrame) -> DataFrame:
@@ -202,7 +238,7 @@ def main_text(pages: DataFrame) -> DataFrame:
     pages = pages.select("page_id", "url", "html", site.alias("site"))
     known = broadcast_if_small(tables.saved(templates(pages.select("site", "html")), "templates"))
     schema = f"page_id {pages.schema['page_id'].dataType.simpleString()}, url string, text string"
-    texts = pages.join(known, "site", "left").select("page_id", "url", "html", "article").mapInArrow(_main_text, schema)
+    texts = pages.join(known, "site", "left").select("page_id", "url", "html", "article", "headline").mapInArrow(_main_text, schema)
     return texts.withColumn("n_chars", F.char_length("text").cast("long"))
 
 

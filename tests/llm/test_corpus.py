@@ -143,6 +143,39 @@ def test_main_text_has_headline_and_lead_and_looks_into_wrappers(spark):
         assert [got[f"{k}{i}"] for k in pages] == [whole, f"Head {i} {text}", whole, text]
 
 
+@pytest.mark.parametrize("box", ["latest", "recommended", "outro", "x7"])
+@pytest.mark.parametrize("article", ["article", 'div class="story"'])
+def test_a_changing_box_of_any_name_is_not_the_article(spark, box, article):
+    rng = random.Random(12)
+    rows, expected = [], {}
+    for i in range(12):
+        title, first, second, other = (" ".join(words(rng, n)) for n in (5, 60, 40, 12))
+        head = f"<header><h1>{title}</h1></header>" if article == "article" else f"<h1>{title}</h1>"
+        body = f"<{article}>{head}<p>{first}</p><p>{second}</p></{article.split()[0]}>"
+        page = f'<html><body><div class="top">Start Contact</div><div class="page">{body}<div class="{box}"><p>{other}</p></div></div></body></html>'
+        rows.append((i, "https://news.example.org/a", page))
+        expected[i] = f"{title} {first} {second}"
+    got = {r.page_id: r.text for r in page_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == expected
+
+
+def test_elements_without_a_class_are_not_template(spark, monkeypatch):
+    """What most articles hold, but not all, is part of their text: no other element
+    occurs in just the same pages."""
+    rng = random.Random(13)
+    rows, expected = [], {}
+    for i in range(20):
+        text = " ".join(words(rng, 50))
+        inner = f'<div class="quote">{text}</div>' if i % 10 else f"<section>{text}</section>"
+        rows.append((i, "https://blog.example.org/", f'<html><body><div>Start Contact</div><div class="text">{inner}</div></body></html>'))
+        expected[i] = text
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    texts = lambda: {r.page_id: r.text for r in page_text.main_text(pages).collect()}
+    assert texts() == expected
+    monkeypatch.setattr(page_text, "LEAST_CLASS", 1)
+    assert texts() != expected
+
+
 def test_no_source_is_a_block_ahead_or_behind():
     shares = {"a": 7, "b": 5, "c": 1, "d": 1}
     order, taken = mixing.period(shares), Counter()
