@@ -23,8 +23,7 @@ def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
 def keep_good_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the models fitted on ``labels`` reject neither as poor nor as toxic."""
     labels = tables.read(spark, tables_dir, "labels")
-    good = quality.good_documents(docs, quality.fit_quality(docs, labels))
-    return quality.harmless_documents(good, quality.fit_toxicity(docs, labels))
+    return quality.good_documents(docs, quality.fit_quality(docs, labels), quality.fit_toxicity(docs, labels))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -277,23 +277,6 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS)
     return found
 
 
-def harmless_documents(docs: DataFrame, toxic: ToxicWords, most: float = 0.5) -> DataFrame:
-    """The rows of ``docs``, with all columns, whose text scores less than ``most`` for
-    toxicity. If no label tells toxic texts from others, all rows stay."""
-    if not len(toxic.words):
-        return docs
-    spark = docs.sparkSession
-    runtime.ensure_package_on_executors(spark)
-    shared = spark.sparkContext.broadcast(toxic)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in parts(batch):
-                yield part.filter(pa.array(shared.value.score(part["text"]) < most))
-
-    return docs.mapInArrow(run, docs.schema)
-
-
 def _features_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in parts(batch):
@@ -311,11 +294,15 @@ def _scores(model):
     return run
 
 
-def _good(model, least: float):
+def _good(models, least: float, most: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model, toxic = models.value
         for batch in batches:
             for part in parts(batch):
-                yield part.filter(pa.array(model.value.score(features(part["text"])) >= least))
+                part = part.filter(pa.array(model.score(features(part["text"])) >= least))
+                if toxic is not None and part.num_rows:
+                    part = part.filter(pa.array(toxic.score(part["text"]) < most))
+                yield part
 
     return run
 
@@ -356,11 +343,18 @@ def quality_scores(docs: DataFrame, model: AdditiveModel) -> DataFrame:
     return texts.mapInArrow(_scores(spark.sparkContext.broadcast(model)), "doc_id long, score double")
 
 
-def good_documents(docs: DataFrame, model: AdditiveModel, least: float = 0.5) -> DataFrame:
-    """The rows of ``docs``, with all columns, whose text scores ``least`` or more."""
+def good_documents(
+    docs: DataFrame, model: AdditiveModel, toxic: ToxicWords | None = None, least: float = 0.5, most: float = 0.5
+) -> DataFrame:
+    """The rows of ``docs``, with all columns, whose text scores ``least`` or more for
+    quality and, if ``toxic`` is given, less than ``most`` for toxicity. If no label
+    tells toxic texts from others, toxicity removes nothing. Each task reads its texts
+    once for both."""
     spark = docs.sparkSession
     runtime.ensure_package_on_executors(spark)
-    return docs.mapInArrow(_good(spark.sparkContext.broadcast(model), least), docs.schema)
+    if toxic is not None and not len(toxic.words):
+        toxic = None
+    return docs.mapInArrow(_good(spark.sparkContext.broadcast((model, toxic)), least, most), docs.schema)
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -55,5 +55,5 @@ def test_toxic_texts_are_told_apart_by_their_words(spark, corpus):
     texts, _, rude, _, _ = corpus
     docs = spark.createDataFrame([(i, t, None, None, None) for i, t in (texts | rude).items()] + [(900, None, None, None, None)], SCHEMA)
     labels = spark.createDataFrame([(i, 1, int(i in rude)) for i in (*texts, *rude)], LABELS)
-    kept = quality.harmless_documents(docs, quality.fit_toxicity(docs, labels))
+    kept = quality.good_documents(docs, quality.fit_quality(docs, labels), quality.fit_toxicity(docs, labels))
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {*texts, 900}
