@@ -209,6 +209,10 @@ def _joined(spans: str) -> Column:
     return F.array_join(one, ",")
 
 
+def _number(spans: str, kind: int) -> Column:
+    return F.size(F.filter(spans, lambda x: x["kind"] == kind)).cast("long")
+
+
 def personal_data(docs: DataFrame) -> DataFrame:
     """Spans of personal identifiers.
 
@@ -238,7 +242,7 @@ def personal_data(docs: DataFrame) -> DataFrame:
     rows = rows.withColumn("all", F.array_sort(both))
     rows = rows.withColumn("secret", F.filter("all", lambda x: x["kind"] == SECRET)).withColumn("spans", F.filter("all", lambda x: x["kind"] != SECRET))
     rows = rows.withColumn("known", F.filter("known", lambda x: x["kind"] != SECRET))
-    counts = [F.size(F.filter("known", lambda x, k=k: x["kind"] == k)).cast("long").alias(f"n_{name}") for k, name in enumerate(KINDS)]
+    counts = [_number("known", kind).alias(f"n_{name}") for kind, name in enumerate(KINDS)]
     return rows.select(
         "doc_id",
         *counts,

@@ -407,3 +407,12 @@ def test_repeated_ids_keep_their_own_identifiers(spark):
     rows = [(i, f"please call me +44 20 7946 09{i:02} today") for i in range(5)] + [(None, "please call me 030 1234 5678 today"), (3, "nothing here, please call me 1 today")]
     got = personal_data.personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r.doc_id or -1, r.spans) for r in got if r.doc_id in (None, 3)) == [(-1, "phone:15:28"), (3, ""), (3, "phone:15:31")]
+
+
+def test_identifiers_are_counted_by_their_kind(spark):
+    # made-up identifiers: none, one kind only, and different numbers of each
+    mail, ip, card, phone = "a.b@mail.example", "10.0.0.7", "4111 1111 1111 1111", "+49 30 1234567"
+    texts = {0: "none", 1: f"{mail}, {mail}", 2: f"at {card}", 3: f"{ip}; {ip}; {ip}; {phone}; {phone}; {mail}"}
+    got = personal_data.personal_data(table(spark, texts)).collect()
+    counts = {r.doc_id: (r.n_email, r.n_ip, r.n_card, r.n_phone) for r in got}
+    assert counts == {0: (0, 0, 0, 0), 1: (2, 0, 0, 0), 2: (0, 0, 1, 0), 3: (1, 3, 0, 2)}
