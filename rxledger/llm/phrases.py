@@ -5,9 +5,10 @@ that end earlier are padded. ROLLUP then sums the counts over ever shorter begin
 which gives the number of every phrase, every word and each language's words without
 listing phrases of each length.
 
-Most windows are unique. Before they are counted, they end where the next two words
-can't be frequent: neighbouring words are counted by hash, in slots that may count too
-much but never too little.
+Most windows are unique. Before they are counted, they end where their words can't be a
+frequent phrase any more, so there are about as many different ones as frequent phrases.
+What can be frequent is counted by hash, in slots that may count too much but never too
+little: first neighbouring words, then the longer phrases made of frequent neighbours.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ LONGEST = 5
 LEAST = 100
 #: Phrases listed for each language.
 LISTED = 2_000
-#: Neighbouring words are counted in a slot for about so many bytes of text.
+#: Phrases are counted by hash in a slot for about so many bytes of text.
 SLOT_BYTES = 24
 
 # letters as lower case, what ends a piece of text as a line feed
@@ -41,8 +42,8 @@ _PLAIN[[*b".,;:!?\n\x0b\x0c\r"]] = 10
 
 
 class Pieces:
-    """The words of a batch of texts, the text that each is from, whether the next word
-    stands in the same piece, and a hash of each word with its language and the next word."""
+    """The words of a batch of texts, the text that each is from, and whether the next word
+    stands in the same piece."""
 
     def __init__(self, batch: pa.RecordBatch):
         self.words = words = Words(with_bytes(batch["text"], _PLAIN))
@@ -50,9 +51,21 @@ class Pieces:
         piece = np.cumsum(words.data == 10)[words.start]
         self.joined = (np.diff(piece) == 0) & (np.diff(self.text) == 0)
         langs = batch["lang"].dictionary_encode()
-        seeds = np.array([zlib.crc32(x.encode()) for x in langs.dictionary.to_pylist()], np.uint64)
+        self._seeds = np.array([zlib.crc32(x.encode()) for x in langs.dictionary.to_pylist()], np.uint64)
         self.lang, self.langs = langs.indices.to_numpy()[self.text], langs.dictionary
-        self.pair = mix(runs(words.hash, 2) + seeds[self.lang[1:]])
+
+    def phrases(self, frequent: bytes | None, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For 2 to ``longest`` words: a hash of the phrase that begins at each word, with its
+        language, and whether it stands in one piece and all its beginnings are ``frequent``
+        (None: whatever they are)."""
+        whole = np.ones(len(self.text), bool)
+        for k in range(2, longest + 1):
+            phrase = runs(self.words.hash, k)
+            phrase = mix(phrase + self._seeds[self.lang[: len(phrase)]])
+            whole = whole[: len(phrase)] & self.joined[k - 2 :]
+            if frequent is not None:
+                whole &= slots.is_marked(frequent, phrase)
+            yield phrase, whole
 
     def strings(self) -> pa.DictionaryArray:
         """The words themselves."""
@@ -66,22 +79,36 @@ class Pieces:
 def _pairs(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
     """Hashes of neighbouring words."""
     for part in parts(batch):
-        pieces = Pieces(part)
-        yield pieces.pair[pieces.joined]
+        for pair, whole in Pieces(part).phrases(None, 2):
+            yield pair[whole]
+
+
+def _phrases_of(pairs: Broadcast, longest: int):
+    """Hashes of the phrases in which all neighbours may be frequent."""
+
+    def run(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        for part in parts(batch):
+            pieces = Pieces(part)
+            _, linked = next(pieces.phrases(pairs.value, 2))
+            every = linked
+            for k, (phrase, _) in enumerate(pieces.phrases(None, longest)):
+                every = every[: len(phrase)] & linked[k:]
+                yield phrase[every]
+
+    return run
 
 
 def _windows(frequent: Broadcast, longest: int):
     """How often each window of ``longest`` words begins in a part of the texts. It is padded
-    with empty words where its piece ends or a pair can't be frequent."""
+    with empty words where its piece ends or its beginning can't be frequent."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in parts(batch):
                 pieces = Pieces(part)
-                goes_on = pieces.joined & slots.is_marked(frequent.value, pieces.pair)
                 length = np.ones(len(pieces.text), np.int64)
-                for _ in range(longest - 1):
-                    length[:-1] = 1 + goes_on * length[1:]
+                for _, whole in pieces.phrases(frequent.value, longest):
+                    length[: len(whole)] += whole
                 strings = pieces.strings()
                 ids = np.concatenate((strings.indices.to_numpy(), np.full(longest, len(strings.dictionary))))
                 words = {f"w{k}": np.where(length > k, ids[k : k + len(length)], len(strings.dictionary)) for k in range(longest)}
@@ -111,7 +138,10 @@ def phrase_counts(docs: DataFrame, least: int = LEAST, longest: int = LONGEST) -
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     docs = docs.select(text.alias("text"), F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    frequent = slots.frequent_slots(docs, _pairs, slots.slot_bits(size, SLOT_BYTES), least)
+    bits = slots.slot_bits(size, SLOT_BYTES)
+    frequent = slots.frequent_slots(docs, _pairs, bits, least)
+    if longest > 2:
+        frequent = slots.frequent_slots(docs, _phrases_of(spark.sparkContext.broadcast(frequent), longest), bits, least)
 
     words = [f"w{k}" for k in range(longest)]
     schema = "lang string, " + ", ".join(f"{w} string" for w in words) + ", n long"

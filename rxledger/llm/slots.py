@@ -13,6 +13,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from rxledger.llm import tables
+
 #: Slots are counted in pages of 2 ** PAGE_BITS; at most MOST_PAGES, 128 MB of bits.
 PAGE_BITS, MOST_PAGES = 20, 1 << 10
 #: Hashes counted together before they leave a task.
@@ -62,7 +64,7 @@ def frequent_slots(docs: DataFrame, hashes: Callable[[pa.RecordBatch], Iterator[
 
     pages = docs.mapInArrow(run, _PAGES).groupBy("page").applyInArrow(_frequent(least), "page int, bits binary")
     marks, size = bytearray(1 << (bits - 3)), 1 << (PAGE_BITS - 3)
-    for page in pages.toLocalIterator():
+    for page in tables.saved(pages, "slots").toLocalIterator():  # saved: all pages are counted at once
         marks[page["page"] * size : (page["page"] + 1) * size] = page["bits"]
     return bytes(marks)
 

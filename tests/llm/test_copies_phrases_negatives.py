@@ -90,6 +90,29 @@ def test_phrases_equal_brute_force(spark, least, listed, longest):
     assert len(got) == len({tuple(r) for r in got})
 
 
+def test_only_what_may_be_a_frequent_phrase_is_counted_in_full(spark, monkeypatch):
+    # 20 words in any order: each pair is frequent, hardly any longer phrase is
+    rng = random.Random(3)
+    text = " ".join(rng.choices("abcdefghijklmnopqrst", k=40_000))
+    rows, windows = spark.sparkContext.accumulator(0), phrases._windows
+
+    def counted(*arguments):
+        run = windows(*arguments)
+
+        def wrapped(batches):
+            for batch in run(batches):
+                rows.add(batch.num_rows)
+                yield batch
+
+        return wrapped
+
+    monkeypatch.setattr(phrases, "_windows", counted)
+    docs = spark.createDataFrame([(text, "en")], "text string, lang string")
+    got = {r.phrase: r.f for r in phrases.phrase_counts(docs, least=50).collect() if r.words == 2}
+    assert len(got) == 400 and got["a b"] == (" " + text.replace(" ", "  ") + " ").count(" a  b ")
+    assert 400 <= rows.value <= 450
+
+
 def test_no_phrases_in_an_empty_table(spark):
     assert phrases.collocations(spark.createDataFrame([], "text string, lang string")).count() == 0
 
