@@ -1,7 +1,7 @@
 """Runnable jobs over extracts landing in a folder.
 
 Each job keeps its tables below ``state_dir``, takes the extracts announced in
-``landing_dir`` one by one (see ``extracts``), and returns its current output.
+``landing_dir`` by date (see ``extracts``), and returns its current output.
 Started again later, it continues with the extracts that arrived in between.
 """
 
@@ -26,7 +26,7 @@ def stream_claims_netting(spark: SparkSession, landing_dir: str, state_dir: str)
     """Prepared claims kept current from the extracts."""
     state = apply_new_extracts(
         spark, landing_dir, state_dir, {"balances": netting.BALANCES},
-        lambda state, rows, _extract: netting.add_extract(state, rows),
+        lambda state, rows, _extracts: netting.add_extracts(state, rows),
     )
     return netting.prepared_claims(state)
 

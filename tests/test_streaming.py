@@ -298,3 +298,23 @@ def test_lines_are_numbered_across_the_parts_of_a_file(spark, scratch):
         spark.conf.set("spark.sql.files.maxPartitionBytes", part_size)
     assert sorted(r for r in got if r[0] != "c") == [("a", 1, "h"), ("a", 2, "a"), ("a", 3, ""), ("b", 1, "h"), ("b", 2, "a")]
     assert sorted((n, line) for name, n, line in got if name == "c") == [(i, f"line {i}") for i in range(1, 3001)]
+
+
+def test_waiting_extracts_are_taken_in_one_step_and_told_apart(spark, scratch, monkeypatch):
+    from rxledger.operators import members as member_ops
+    from rxledger.plans import incremental
+
+    steps, whole = [], JobState.add
+    monkeypatch.setattr(JobState, "add", lambda self, name, rows: steps.append(name) or whole(self, name, rows))
+    spans = [(D(1970, 1, 1), card, D(2020, 12, 31), D(2019, 1, 1), "Ana", "F", "Reed") for card in ("001", "002", "003")]
+    enrollment = member_ops.prepare_enrollment(spark.createDataFrame(spans, schemas.ENROLLMENT_SCHEMA))
+    lookup = spark.createDataFrame([("k1", "111111111", "alpha"), ("k2", "222222222", "beta")], "lookup_key string, ndc_9 string, generic_name string")
+    landing, state, out = _land(spark, scratch), os.path.join(scratch, "documents"), os.path.join(scratch, "docs")
+    incremental.refresh_patient_documents(spark, landing, state, out, enrollment, lookup)
+    assert steps == ["balances", "sums", "documents"]
+    documents = JobState(spark, f"{state}/tables", {"documents": incremental.DOCUMENTS}).changes("documents")
+    # Card 001 loses a claim in the second extract and has it again after the third; 002 drops out.
+    assert sorted((r["card_id"], r["number"], r["document"] is None) for r in documents.collect()) == [
+        ("001", 0, False), ("001", 1, False), ("001", 2, False), ("002", 0, False), ("002", 1, False), ("002", 2, True),
+    ]
+    assert [name for name in os.listdir(out) if name.endswith(".json")] == ["patient_ID001.json"]
