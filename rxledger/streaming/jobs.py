@@ -19,7 +19,7 @@ from rxledger.operators import summary as summary_ops
 from rxledger.plans.inputs import AS_OF, PERIOD_END, PERIOD_START
 from rxledger.schemas import NET_AMOUNT
 from rxledger.streaming import ingest, netting, reports
-from rxledger.streaming.extracts import apply_new_extracts
+from rxledger.streaming.extracts import AT_ONCE, apply_new_extracts
 
 
 def stream_claims_netting(spark: SparkSession, landing_dir: str, state_dir: str) -> DataFrame:
@@ -65,7 +65,7 @@ def stream_unmatched_count(
     cards = runtime.materialize(member_ops.active_card_spans(enrollment, as_of))
     names = drug_ops.sized_lookup_table(runtime.materialize(drug_ops.lookup_table(lookup)))
     tables = {"balances": netting.BALANCES, "sums": reports.SUMS, "unmatched": reports.UNMATCHED}
-    state = apply_new_extracts(spark, landing_dir, state_dir, tables, reports.unmatched_step(cards, names, start, end))
+    state = apply_new_extracts(spark, landing_dir, state_dir, tables, reports.unmatched_step(cards, names, start, end), AT_ONCE)
     return state.changes("unmatched").drop("number")
 
 

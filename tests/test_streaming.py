@@ -318,3 +318,24 @@ def test_waiting_extracts_are_taken_in_one_step_and_told_apart(spark, scratch, m
         ("001", 0, False), ("001", 1, False), ("001", 2, False), ("002", 0, False), ("002", 1, False), ("002", 2, True),
     ]
     assert [name for name in os.listdir(out) if name.endswith(".json")] == ["patient_ID001.json"]
+
+
+def _steps(spark, scratch, monkeypatch, job, *tables):
+    """What a job returns over the waiting extracts, and the tables it added to, in order."""
+    steps, whole = [], JobState.add
+    monkeypatch.setattr(JobState, "add", lambda self, name, rows: steps.append(name) or whole(self, name, rows))
+    return spark_rows(job(spark, _land(spark, scratch), os.path.join(scratch, "state"), *tables)), steps
+
+
+def _cards_and_names(spark):
+    from rxledger.operators import members as member_ops
+
+    spans = [(D(1970, 1, 1), card, D(2020, 12, 31), D(2019, 1, 1), "Ana", "F", "Reed") for card in ("001", "002", "002")]
+    enrollment = member_ops.prepare_enrollment(spark.createDataFrame(spans, schemas.ENROLLMENT_SCHEMA))
+    return enrollment, spark.createDataFrame([("k1", "111111111", "alpha")], "lookup_key string, ndc_9 string, generic_name string")
+
+
+def test_unmatched_claims_are_counted_after_each_of_several_waiting_extracts(spark, scratch, monkeypatch):
+    counts, steps = _steps(spark, scratch, monkeypatch, jobs.stream_unmatched_count, *_cards_and_names(spark))
+    assert steps == ["balances", "sums", "unmatched"]
+    assert sorted(counts) == [(str(E1), 2, 1, 2), (str(E2), 2, 1, 1), (str(E3), 0, 0, 2)]
