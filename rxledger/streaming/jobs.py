@@ -45,7 +45,7 @@ def stream_patient_drug_totals(
     dictionary."""
     names = drug_ops.sized_lookup_table(runtime.materialize(drug_ops.lookup_table(lookup)))
     tables = {"balances": netting.BALANCES, "sums": reports.SUMS}
-    state = apply_new_extracts(spark, landing_dir, state_dir, tables, reports.sums_step(names, start, end))
+    state = apply_new_extracts(spark, landing_dir, state_dir, tables, reports.sums_step(names, start, end), AT_ONCE)
     totals = summary_ops.matched_totals(reports.current_sums(state))
     return summary_ops.patient_drug_totals(totals, member_ops.active_span_counts(enrollment, as_of))
 

@@ -339,3 +339,9 @@ def test_unmatched_claims_are_counted_after_each_of_several_waiting_extracts(spa
     counts, steps = _steps(spark, scratch, monkeypatch, jobs.stream_unmatched_count, *_cards_and_names(spark))
     assert steps == ["balances", "sums", "unmatched"]
     assert sorted(counts) == [(str(E1), 2, 1, 2), (str(E2), 2, 1, 1), (str(E3), 0, 0, 2)]
+
+
+def test_patient_totals_take_waiting_extracts_in_one_step(spark, scratch, monkeypatch):
+    totals, steps = _steps(spark, scratch, monkeypatch, jobs.stream_patient_drug_totals, *_cards_and_names(spark))
+    assert steps == ["balances", "sums"]
+    assert totals == [("001", "Ana", "Reed", "alpha", Decimal("7"), 40)]
