@@ -26,7 +26,7 @@ def stream_claims_netting(spark: SparkSession, landing_dir: str, state_dir: str)
     """Prepared claims kept current from the extracts."""
     state = apply_new_extracts(
         spark, landing_dir, state_dir, {"balances": netting.BALANCES},
-        lambda state, rows, _extracts: netting.add_extracts(state, rows),
+        lambda state, rows, _extracts: netting.add_extracts(state, rows), AT_ONCE,
     )
     return netting.prepared_claims(state)
 

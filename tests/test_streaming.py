@@ -345,3 +345,9 @@ def test_patient_totals_take_waiting_extracts_in_one_step(spark, scratch, monkey
     totals, steps = _steps(spark, scratch, monkeypatch, jobs.stream_patient_drug_totals, *_cards_and_names(spark))
     assert steps == ["balances", "sums"]
     assert totals == [("001", "Ana", "Reed", "alpha", Decimal("7"), 40)]
+
+
+def test_netting_takes_waiting_extracts_in_one_step(spark, scratch, monkeypatch):
+    claims, steps = _steps(spark, scratch, monkeypatch, jobs.stream_claims_netting)
+    assert steps == ["balances"]
+    assert_same_rows(claims, spark_rows(claim_ops.prepare_claims(_claims(spark))))
