@@ -143,7 +143,7 @@ def patient_file_names(spark: SparkSession, tables_dir: str) -> DataFrame:
 def patient_json_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write every patient document into a fresh folder below the session's
     work folder and return what was written: (file_name, bytes)."""
-    documents = patient_document_export(spark, tables_dir)
+    documents = runtime.materialize(patient_document_export(spark, tables_dir))  # counted, then written
     folder = runtime.fresh_dir(spark, "patient-files")
     return runtime.materialize(patient_files.write_patient_files(documents, folder))
 

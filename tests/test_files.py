@@ -194,3 +194,19 @@ def test_separator_in_an_ambiguous_card_id_fails_the_job(spark):
     summary_rows = spark.createDataFrame(rows, "card_id string, first_name string, last_name string")
     with pytest.raises(Exception, match="path separator"):
         summary_ops.checked_card_ids(summary_rows).count()
+
+
+def test_patient_documents_are_built_once_for_their_files(spark, scratch, monkeypatch):
+    from rxledger.plans import steps
+
+    built = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def document(i):
+        built.add(1)
+        return "{}"
+
+    documents = spark.range(5).where(document("id") == "{}").select(F.concat(F.lit("patient_"), "id").alias("file_name"), F.lit("{}").alias("document"))
+    monkeypatch.setattr(steps, "patient_document_export", lambda *_: documents)
+    assert steps.patient_json_files(spark, scratch).count() == 5
+    assert built.value == 5
