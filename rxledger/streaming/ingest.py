@@ -18,11 +18,16 @@ from pyspark.sql.streaming import StreamingQuery
 from rxledger.sources.extract_parser import parse_extract_lines
 
 
-def extract_file_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """The lines of extract files landing in a folder, as a stream, in
-    the order of each part of a file."""
+#: Extract files are small, so a batch takes as many as hold this much text, at least one.
+BATCH_BYTES = 256 * 1024 * 1024
+
+
+def extract_file_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """The lines of extract files landing in a folder, as a stream, in the order of each part
+    of a file. A batch takes ``files_per_batch`` files, or else as many as hold ``BATCH_BYTES``."""
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BATCH_BYTES)
     return (
-        spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+        spark.readStream.option(*limit)
         .text(landing_dir, lineSep="\n")
         .select(
             F.col("_metadata.file_name").alias("extract_name"),
@@ -65,7 +70,7 @@ def start_extract_ingest(
     quarantine_dir: str,
     checkpoint_dir: str,
     available_now: bool = True,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
     writer = (
         extract_file_stream(spark, landing_dir, files_per_batch)

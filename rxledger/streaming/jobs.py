@@ -95,7 +95,7 @@ def stream_reversal_alerts(spark: SparkSession, landing_dir: str, state_dir: str
 
 
 def stream_extract_ingest(
-    spark: SparkSession, landing_dir: str, state_dir: str, files_per_batch: int = 1
+    spark: SparkSession, landing_dir: str, state_dir: str, files_per_batch: int | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """(parsed claim rows, quarantined lines) of the extract files landed so far."""
     claims, quarantine = f"{state_dir}/claims", f"{state_dir}/quarantine"

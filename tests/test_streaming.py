@@ -351,3 +351,17 @@ def test_netting_takes_waiting_extracts_in_one_step(spark, scratch, monkeypatch)
     claims, steps = _steps(spark, scratch, monkeypatch, jobs.stream_claims_netting)
     assert steps == ["balances"]
     assert_same_rows(claims, spark_rows(claim_ops.prepare_claims(_claims(spark))))
+
+
+def test_small_extract_files_are_parsed_together(spark, scratch, monkeypatch):
+    batches, whole = [], ingest.ingest_batch
+    monkeypatch.setattr(ingest, "ingest_batch", lambda *args: batches.append(1) or whole(*args))
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    for i in range(4):
+        with open(os.path.join(landing, f"extract_{i}.csv"), "w", encoding="utf-8") as f:
+            f.write("header\n1,2\n3,4\n")
+    claims, quarantine = jobs.stream_extract_ingest(spark, landing, os.path.join(scratch, "state"))
+    assert len(batches) == 1
+    assert sorted((r["extract_name"], r["line_no"]) for r in claims.collect()) == [(f"extract_{i}.csv", n) for i in range(4) for n in (2, 3)]
+    assert quarantine.count() == 8
