@@ -365,3 +365,11 @@ def test_small_extract_files_are_parsed_together(spark, scratch, monkeypatch):
     assert len(batches) == 1
     assert sorted((r["extract_name"], r["line_no"]) for r in claims.collect()) == [(f"extract_{i}.csv", n) for i in range(4) for n in (2, 3)]
     assert quarantine.count() == 8
+
+
+def test_merged_claims_take_waiting_extracts_in_one_step(spark, scratch, monkeypatch):
+    from rxledger.plans import incremental
+
+    claims, steps = _steps(spark, scratch, monkeypatch, incremental.merge_new_extracts)
+    assert steps == ["balances"]
+    assert_same_rows(claims, spark_rows(claim_ops.prepare_claims(_claims(spark))))
