@@ -57,6 +57,18 @@ def test_prepare_claims_nets_reversals_in_any_order(spark):
     assert out["c9555555555"]["allowed_amount"] is None
 
 
+def test_netting_by_known_statuses_equals_netting_by_text(spark):
+    texts = ["REVERSAL", "paid", "Paid", "pending", "DENIED ", "ÜBER", "", None]
+    rows = [(f"{i % 3}", f"c{i % 5}", None, "1", texts[i * 3 % 8], i, Decimal(i)) for i in range(60)]
+    rows.append(("9", "without a status", None, "1", None, 1, None))
+    given = claims(spark, rows)
+    statuses = claim_ops.live_statuses(given)
+    assert statuses == sorted({text.upper() for *_, text, _, _ in rows if text is not None})
+    assert claim_ops.live_statuses(given, most=len(statuses) - 1) is None
+    by_text = claim_ops.net_reversals(given).collect()
+    assert sorted(map(str, claim_ops.net_reversals(given, statuses=statuses).collect())) == sorted(map(str, by_text))
+
+
 def test_product_code_drops_two_characters(spark):
     df = spark.createDataFrame([("12345678901",), (" ",), ("12",), ("123",), (None,)], "ndc_11 string")
     got = [r[0] for r in df.select(C.product_code("ndc_11")).collect()]

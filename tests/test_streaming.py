@@ -373,3 +373,27 @@ def test_merged_claims_take_waiting_extracts_in_one_step(spark, scratch, monkeyp
     claims, steps = _steps(spark, scratch, monkeypatch, incremental.merge_new_extracts)
     assert steps == ["balances"]
     assert_same_rows(claims, spark_rows(claim_ops.prepare_claims(_claims(spark))))
+
+
+def test_merged_claims_are_netted_without_sorting_them(spark, scratch):
+    from rxledger.plans import incremental
+
+    merged = incremental.merge_new_extracts(spark, _land(spark, scratch), os.path.join(scratch, "state"))
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan
+    assert not any(operator in plan for operator in ("ObjectHashAggregate", "SortAggregate", "Sort ["))
+
+
+def test_rows_without_a_date_are_the_last_extract(spark, scratch):
+    landing, seen = os.path.join(scratch, "landing"), []
+    undated = _row(None, "006", "c8", D(2020, 2, 1), "11111111102", "PAID", 14, "3.00")
+    extracts.deliver(spark.createDataFrame([undated, *ROWS], schemas.CLAIMS_SCHEMA), landing)
+
+    def step(_state, rows, names):
+        seen.append((names, sorted((r["number"], str(r["uploadDate"])) for r in rows.select("number", "uploadDate").distinct().collect())))
+
+    extracts.apply_new_extracts(spark, landing, os.path.join(scratch, "one"), {}, step)
+    extracts.apply_new_extracts(spark, landing, os.path.join(scratch, "all"), {}, step, at_once=9)
+    dates = [str(E1), str(E2), str(E3), "undated"]
+    numbers = [(0, str(E1)), (1, str(E2)), (2, str(E3)), (3, "None")]
+    assert seen == [*[([name], [number]) for name, number in zip(dates, numbers, strict=True)], (dates, numbers)]
